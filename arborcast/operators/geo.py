@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arborcast.functions.expr import let
 from arborcast.functions.geo import metres_per_degree_lat, metres_per_degree_lon, point_segment_distance_m
 from arborcast.session import join_group_table
 
@@ -110,10 +111,6 @@ def _clip_pass(ring: Column, axis: str, bound: float, keep_greater: bool) -> Col
     return F.when(n > 0, F.flatten(pieces)).otherwise(ring)
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``body`` with ``value`` bound once to a lambda variable."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
 
 def _pass_fn(axis: str, bound: float, greater: bool):
     def body(r):
