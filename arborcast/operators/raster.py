@@ -141,7 +141,7 @@ def grid_cells(spark, grid: Grid) -> DataFrame:
 
 
 def resample_bilinear(spark, source: DataFrame, src: Grid, target: Grid) -> DataFrame:
-    """Bilinear regrid of a one-band source (ix, iy, value) onto ``target``.
+    """Bilinear regrid of a source (ix, iy, value), optionally with ``band``, onto ``target``.
 
     Each target centre takes the four source cells whose centres surround it;
     absent cells are left out and the remaining weights renormalised. A plane
@@ -157,10 +157,22 @@ def resample_bilinear(spark, source: DataFrame, src: Grid, target: Grid) -> Data
                         for di in (0, 1) for dj in (0, 1)])
     spread = t.select("ix", "iy", F.explode(corners).alias("_c")).select(
         "ix", "iy", F.col("_c.sx").alias("sx"), F.col("_c.sy").alias("sy"), F.col("_c.w").alias("w"))
-    src_cells = source.select(F.col("ix").alias("sx"), F.col("iy").alias("sy"), "value")
+    bands = ["band"] if "band" in source.columns else []
+    src_cells = source.select(*bands, F.col("ix").alias("sx"), F.col("iy").alias("sy"), "value")
     joined = spread.join(src_cells, ["sx", "sy"])
-    agg = joined.groupBy("ix", "iy").agg(F.sum(F.col("w") * F.col("value")).alias("_wv"), F.sum("w").alias("_w"))
-    return agg.where(F.col("_w") > 0).select("ix", "iy", (F.col("_wv") / F.col("_w")).alias("value"))
+    agg = joined.groupBy(*bands, "ix", "iy").agg(F.sum(F.col("w") * F.col("value")).alias("_wv"),
+                                                 F.sum("w").alias("_w"))
+    return agg.where(F.col("_w") > 0).select(*bands, "ix", "iy", (F.col("_wv") / F.col("_w")).alias("value"))
+
+
+def resample_nearest_grid(spark, source: DataFrame, src: Grid, target: Grid) -> DataFrame:
+    """Each target cell takes the value of the ``src`` cell containing its centre, for every band."""
+    t = grid_cells(spark, target)
+    sx = F.floor((F.col("cx") - src.x0) / src.res)
+    sy = F.floor((F.col("cy") - src.y0) / src.res)
+    wanted = t.select("ix", "iy", sx.alias("sx"), sy.alias("sy"))
+    src_cells = source.select("band", F.col("ix").alias("sx"), F.col("iy").alias("sy"), "value")
+    return wanted.join(src_cells, ["sx", "sy"]).select("band", "ix", "iy", "value")
 
 
 def resample_nearest(spark, cells: DataFrame, grids: DataFrame, layer: str, target: Grid, band: int = 1) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from arborcast.plans.spatial import aoi, cells_touching, located
 from arborcast.plans.training import trees
 from arborcast.session import materialize, work_dir
 from arborcast.sources import load_raster_cells, load_raster_grids
-from arborcast.sources.tables import write_table
+from arborcast.sources.tables import write_raster, write_table
 
 ENRICHED_COLUMNS = ["record_id", *BIO_COLUMNS, "population", "soil_compaction", "climate_class", "soil_texture",
                     "urban_zone"]
@@ -110,7 +112,7 @@ def resample_bilinear(spark: SparkSession, data_dir: str, layer: str = "clim_his
                       target: Grid | None = None) -> DataFrame:
     """A continuous layer band regridded by bilinear interpolation (default target: AOI at 0.002245 deg)."""
     merged, src = raster.merge_tiles(cells(spark, data_dir), grids(spark, data_dir), layer)
-    source = merged.where(F.col("band") == band)
+    source = merged.where(F.col("band") == band).drop("band")
     tgt = target or aoi_template(spark, data_dir, 0.002245)
     return raster.resample_bilinear(spark, source, src, tgt)
 
@@ -264,3 +266,88 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = profile_rows(spark, data_dir, ["dbh_cm", "days"])
     cols = stats.numeric_columns(rows, exclude=("record_id",))
     return stats.correlation_matrix(rows.where(no_nulls(rows.columns)), cols)
+
+
+# ---------------------------------------------------------------- layer preparation
+
+@dataclass(frozen=True)
+class PrepSpec:
+    """How one raw layer is brought onto its template grid over the area of interest."""
+
+    layer: str
+    res: float  # template resolution, degrees
+    method: str  # bilinear or nearest
+    combine: str = "first"  # tile combination before resampling: first (lowest tile) or max
+    zero_missing: bool = False  # value 0 is a sentinel for no data
+    absent_range: tuple[float, float] | None = None  # values in this closed range are implausible
+
+
+# Template resolutions and resampling methods of the raw layers.
+PREP_SPECS = [
+    PrepSpec("clim_hist", 0.008333333, "bilinear"),
+    PrepSpec("clim_class", 0.008333333, "nearest", zero_missing=True),
+    PrepSpec("population", 0.002245, "bilinear"),
+    PrepSpec("urban_zone", 0.0008983, "nearest", combine="max"),
+    PrepSpec("soil_texture", 0.002245, "nearest", zero_missing=True),
+    PrepSpec("soil_compaction", 0.002245, "bilinear", absent_range=(0.0, 70.0)),
+]
+
+
+def prepare_layer(spark: SparkSession, cells_df: DataFrame, grids_df: DataFrame, shapes: DataFrame,
+                  box: tuple[float, float, float, float], spec: PrepSpec) -> tuple[DataFrame, Grid]:
+    """One layer combined, cropped, resampled onto its template grid, masked and reclassified.
+
+    Tiles are combined on their common grid first (lowest tile or larger
+    code), the source is cropped to the box padded by one source cell so
+    bilinear neighbours at the edge survive, every band is resampled in one
+    join, template cells not touched by a shape are dropped, and sentinel or
+    implausible values are removed after resampling.
+    """
+    merged, src = raster.layer_cells(cells_df, grids_df, spec.layer, spec.combine)
+    xmin, xmax, ymin, ymax = box
+    pad = src.res
+    i0, i1 = int((xmin - pad - src.x0) // src.res), int((xmax + pad - src.x0) // src.res) + 1
+    j0, j1 = int((ymin - pad - src.y0) // src.res), int((ymax + pad - src.y0) // src.res) + 1
+    cropped = merged.where(F.col("ix").between(i0, i1) & F.col("iy").between(j0, j1))
+    target = Grid(xmin, ymin, spec.res, int(round((xmax - xmin) / spec.res)), int(round((ymax - ymin) / spec.res)))
+    if spec.method == "bilinear":
+        out = raster.resample_bilinear(spark, cropped, src, target)
+    else:
+        out = raster.resample_nearest_grid(spark, cropped, src, target)
+    centres = raster.grid_cells(spark, target)
+    meta = {"x0": target.x0, "y0": target.y0, "res": target.res, "nx": target.nx, "ny": target.ny}
+    touched = cells_touching(shapes, centres, meta).select("ix", "iy").distinct()
+    out = out.join(touched, ["ix", "iy"], "left_semi")
+    v = F.col("value")
+    if spec.zero_missing:
+        out = out.where(v != 0)
+    if spec.absent_range is not None:
+        out = out.where(~v.between(*spec.absent_range))
+    return out.select(F.lit(spec.layer).alias("layer"), "band", "ix", "iy", "value"), target
+
+
+def prepared_layers(spark: SparkSession, data_dir: str, specs: list[PrepSpec] = PREP_SPECS) -> tuple[DataFrame,
+                                                                                                     DataFrame]:
+    """All layers on their template grids: the cell table and the grid table."""
+    shapes = aoi(spark, data_dir)
+    box = aoi_box(spark, data_dir)
+    parts, metas = [], []
+    for spec in specs:
+        out, grid = prepare_layer(spark, cells(spark, data_dir), grids(spark, data_dir), shapes, box, spec)
+        parts.append(out)
+        metas.append((spec.layer, grid.x0, grid.y0, grid.res, grid.nx, grid.ny, spec.method))
+    cells_out = parts[0]
+    for p in parts[1:]:
+        cells_out = cells_out.unionByName(p)
+    grid_table = spark.createDataFrame(metas, "layer string, x0 double, y0 double, res double, nx int, ny int, "
+                                              "method string")
+    return cells_out, grid_table
+
+
+def prepare_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw layer cropped, masked, resampled and reclassified onto its template grid; written per layer."""
+    path = out_dir or work_dir(spark, "layers")
+    cells_out, grid_table = prepared_layers(spark, data_dir)
+    write_raster(cells_out, grid_table, path, ["layer"])
+    return spark.read.parquet(f"{path}/cells").select("layer", F.col("band").cast("long"), F.col("ix").cast("long"),
+                                                     F.col("iy").cast("long"), "value")
