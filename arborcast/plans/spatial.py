@@ -136,9 +136,11 @@ def grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_grid(spark, data_dir)
 
 
-def rasterize(points: DataFrame, shapes: DataFrame, value: str, res: float = MAP_RES) -> DataFrame:
+def rasterize(points: DataFrame, shapes: DataFrame, value: str, res: float = MAP_RES,
+              keys: tuple[str, ...] = ()) -> DataFrame:
     """Burn point values into a grid rebuilt over each province's own shapes; the
-    point with the largest (iy, ix) wins a cell."""
+    point with the largest (iy, ix) wins a cell. ``keys`` (for example species)
+    give separate layers over the same grids."""
     ext = shapes.groupBy("name_1").agg(F.min("xmin").alias("_x0"), F.max("xmax").alias("_x1"),
                                        F.min("ymin").alias("_y0"), F.max("ymax").alias("_y1"))
     ext = ext.withColumn("_nx", F.round((F.col("_x1") - F.col("_x0")) / res).cast("long")) \
@@ -148,7 +150,7 @@ def rasterize(points: DataFrame, shapes: DataFrame, value: str, res: float = MAP
         .withColumn("_ty", F.floor((F.col("cy") - F.col("_y0")) / res))
     placed = placed.where((F.col("_tx") >= 0) & (F.col("_tx") < F.col("_nx")) & (F.col("_ty") >= 0)
                           & (F.col("_ty") < F.col("_ny")))
-    return placed.groupBy("name_1", F.col("_tx").alias("ix"), F.col("_ty").alias("iy")).agg(
+    return placed.groupBy(*keys, "name_1", F.col("_tx").alias("ix"), F.col("_ty").alias("iy")).agg(
         F.max_by(F.col(value), F.struct("iy", "ix")).alias("value"))
 
 
