@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arborcast.config import YEAR_DAYS
 from arborcast.operators import forecast, sampling, stats
 from arborcast.plans.common import stage
-from arborcast.plans.training import training_table, trees
+from arborcast.plans.training import TRAINING_TABLE_SQL, training_table, trees
 from arborcast.session import join_group_table, materialize, work_dir
 from arborcast.sources import load_readings
 from arborcast.sources.tables import write_keyed
@@ -163,3 +163,28 @@ def approx_distinct_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_distinct(readings, "species_latin", key)
 
 
+
+
+# Reference SQL (DuckDB) over the training table, used by the tests.
+BINNED_MEAN_SQL = f"""
+SELECT species, CAST(ceil(days / 365) * 365 AS BIGINT) AS bin, avg(dbh_cm) AS mean_dbh, count(*) AS n
+FROM ({TRAINING_TABLE_SQL}) t WHERE ceil(days / 365) > 0 GROUP BY ALL
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH p AS (SELECT *, avg(dbh_cm) OVER (PARTITION BY species, ceil(days / 365)) AS p
+           FROM ({TRAINING_TABLE_SQL}) t)
+SELECT species, count(*) AS n, sqrt(avg(pow(dbh_cm - p, 2))) AS rmse, avg(abs(dbh_cm - p)) AS mae,
+       pow(corr(dbh_cm, p), 2) AS rsq,
+       2 * covar_samp(dbh_cm, p) / (var_samp(dbh_cm) + var_samp(p) + pow(avg(dbh_cm) - avg(p), 2)) AS ccc
+FROM p GROUP BY species
+"""
+
+SAMPLE_FRACTION_SQL = f"""
+WITH r AS (
+  SELECT record_id, species,
+         row_number() OVER (PARTITION BY species ORDER BY md5('42|' || CAST(record_id AS VARCHAR)), record_id) AS rk,
+         count(*) OVER (PARTITION BY species) AS n
+  FROM ({TRAINING_TABLE_SQL}) t)
+SELECT record_id, species FROM r WHERE rk <= round_even(0.15 * n, 0)
+"""

@@ -36,3 +36,41 @@ def merge_inventory_loads(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_table(current, f"{out}/current")
     write_table(counts, f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
+
+
+# Reference SQL (DuckDB) over the raw inventory, used by the tests.
+MERGE_LOADS_SQL = """
+WITH d AS (SELECT record_id, CAST(loaded_at AS DATE) AS load_date FROM tree_inventory),
+firsts AS (SELECT record_id, min(load_date) AS first_date FROM d GROUP BY record_id),
+per_day AS (SELECT load_date, count(*) AS rows FROM d GROUP BY load_date),
+news AS (SELECT first_date AS load_date, count(*) AS new_records FROM firsts GROUP BY first_date)
+SELECT p.load_date, p.rows, coalesce(n.new_records, 0) AS new_records,
+       p.rows - coalesce(n.new_records, 0) AS repeated_rows,
+       sum(coalesce(n.new_records, 0)) OVER (ORDER BY p.load_date) AS current_records
+FROM per_day p LEFT JOIN news n USING (load_date)
+"""
+
+LOAD_LATENESS_SQL = """
+WITH r AS (SELECT record_id, CAST(date_trunc('month', surveyed_on) AS DATE) AS survey_month, loaded_at
+           FROM tree_inventory),
+f AS (SELECT survey_month, min(loaded_at) AS first_loaded FROM r GROUP BY survey_month)
+SELECT r.survey_month, count(*) AS rows, count(DISTINCT r.record_id) AS records,
+       count(*) FILTER (WHERE r.loaded_at > f.first_loaded + INTERVAL 180 DAY) AS late_rows
+FROM r JOIN f USING (survey_month) GROUP BY r.survey_month
+"""
+
+INGEST_STREAM_SQL = """
+WITH t AS (
+  SELECT record_id, any_value(species) AS species, any_value(dbh_cm) AS dbh_cm, any_value(days) AS days,
+         any_value(x) AS x, any_value(y) AS y, any_value(surveyed_on) AS surveyed_on,
+         any_value(loaded_at) AS loaded_at
+  FROM tree_inventory GROUP BY record_id),
+c AS (
+  SELECT *, CASE
+    WHEN species IS NULL OR NOT regexp_matches(species, '\\S') THEN 'species'
+    WHEN dbh_cm IS NULL OR isnan(dbh_cm) OR NOT (dbh_cm > 0 AND dbh_cm < 500) THEN 'dbh'
+    WHEN days IS NULL OR isnan(days) OR NOT (days >= 0 AND days <= 36500) THEN 'days'
+    WHEN x IS NULL OR isnan(x) OR y IS NULL OR isnan(y) THEN 'coords' END AS reason
+  FROM t)
+SELECT record_id, species, dbh_cm, days, x, y, surveyed_on, loaded_at, reason IS NULL AS valid, reason FROM c
+"""

@@ -159,3 +159,24 @@ def rasterize_points(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = map_grid(spark, data_dir).withColumn("value", F.col("cx") + F.col("cy"))
     out = rasterize(pts, aoi(spark, data_dir), "value")
     return out.select("name_1", F.col("ix").cast("long"), F.col("iy").cast("long"), "value")
+
+
+# Reference SQL (DuckDB) for the coordinate checks, used by the tests.
+TREE_COORDS_SQL = """
+SELECT DISTINCT record_id, CASE WHEN isnan(x) THEN NULL ELSE x END AS x,
+       CASE WHEN isnan(y) THEN NULL ELSE y END AS y
+FROM tree_inventory
+"""
+
+DEDUPE_COORDS_SQL = f"""
+SELECT record_id, row_number() OVER (PARTITION BY x, y ORDER BY record_id) > 1 AS duplicated,
+       count(*) OVER (PARTITION BY x, y) AS group_size
+FROM ({TREE_COORDS_SQL}) t
+"""
+
+HARMONISE_COORDS_SQL = f"""
+SELECT record_id, CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN x END AS x,
+       CASE WHEN x IS NOT NULL AND y IS NOT NULL THEN y END AS y,
+       x IS NOT NULL AND y IS NOT NULL AS has_coords
+FROM ({TREE_COORDS_SQL}) t
+"""
