@@ -84,8 +84,48 @@ def fit_growth_spline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.select("record_id", "species", "fitted", "residual", "shrinkage")
 
 
-# Reference SQL (DuckDB) for the training table, used by the tests.
-TRAINING_TABLE_SQL = """
+# Reference SQL (DuckDB) for the training table and each of its steps, used by the tests.
+
+
+def spline_sql(src: str, prefix: str) -> str:
+    """CTEs fitting the three-knot penalised spline of dbh_cm on days per species of ``src``.
+
+    The last CTE, ``<prefix>fit``, holds record_id, species, dbh_cm, days, fitted and s.
+    """
+    p = prefix
+    return f"""
+{p}knots AS (
+  SELECT species, min(days) AS lo, max(days) AS hi, median(days) AS mid, count(*) AS nd
+  FROM (SELECT DISTINCT species, days FROM {src}) GROUP BY species),
+{p}bt AS (
+  SELECT b.*, k.nd, CASE WHEN k.hi > k.lo THEN (b.days - k.lo) / (k.hi - k.lo) END AS t,
+         CASE WHEN k.hi > k.lo THEN (k.mid - k.lo) / (k.hi - k.lo) END AS m
+  FROM {src} b JOIN {p}knots k USING (species)),
+{p}bg AS (
+  SELECT *, pow(greatest(t, 0), 3) - pow(greatest(t - 1, 0), 3)
+            - (pow(greatest(t - m, 0), 3) - pow(greatest(t - 1, 0), 3)) / (1 - m) AS g FROM {p}bt),
+{p}sums AS (
+  SELECT species, any_value(nd) AS nd, count(*) AS n, avg(t) AS mt, avg(g) AS mg, avg(dbh_cm) AS my,
+         var_pop(t) * count(*) AS stt, covar_pop(t, g) * count(*) AS stg, covar_pop(t, dbh_cm) * count(*) AS sty,
+         var_pop(g) * count(*) AS sgg, covar_pop(g, dbh_cm) * count(*) AS sgy, var_pop(dbh_cm) * count(*) AS syy
+  FROM {p}bg GROUP BY species),
+{p}c1 AS (
+  SELECT *, CASE WHEN stt > 0 THEN stg / stt END AS a, CASE WHEN stt > 0 THEN sty / stt END AS b FROM {p}sums),
+{p}c2 AS (SELECT *, sgg - a * stg AS w, sgy - a * sty AS c FROM {p}c1),
+{p}c3 AS (SELECT *, (nd >= 3 AND n > 3 AND w > 0 AND c <> 0) AS use_g FROM {p}c2),
+{p}c4 AS (SELECT *, CASE WHEN use_g THEN c * c / w ELSE 0 END AS q FROM {p}c3),
+{p}c5 AS (SELECT *, syy - coalesce(b * sty, 0) - q AS r FROM {p}c4),
+{p}coef AS (
+  SELECT *, CASE WHEN use_g THEN greatest(0, 1 - r / ((n - 3) * q)) ELSE 0 END AS s FROM {p}c5),
+{p}fit AS (
+  SELECT g.record_id, g.species, g.dbh_cm, g.days, c.s,
+         CASE WHEN c.nd <= 1 THEN c.my
+              WHEN c.use_g THEN c.my + c.b * (g.t - c.mt) + c.s * (c.c / c.w) * (g.g - c.mg - c.a * (g.t - c.mt))
+              ELSE c.my + c.b * (g.t - c.mt) END AS fitted
+  FROM {p}bg g JOIN {p}coef c USING (species))"""
+
+
+TRAINING_STEPS_SQL = f"""
 WITH trees AS (
   SELECT record_id, any_value(species) AS species,
          any_value(CASE WHEN isnan(dbh_cm) THEN NULL ELSE dbh_cm END) AS dbh_cm,
@@ -93,7 +133,7 @@ WITH trees AS (
   FROM tree_inventory GROUP BY record_id),
 base AS (
   SELECT record_id, species, round_even(dbh_cm, 1) AS dbh_cm, days FROM trees
-  WHERE species IS NOT NULL AND dbh_cm IS NOT NULL AND days IS NOT NULL),
+  WHERE dbh_cm IS NOT NULL AND days IS NOT NULL),
 plaus AS (
   SELECT record_id, species, dbh_cm, days + 2920 AS days FROM base
   WHERE NOT (days = 0 AND dbh_cm > 5) AND dbh_cm >= 3),
@@ -111,38 +151,8 @@ z2 AS (
   USING (species) WHERE st.sd > 0 AND abs(s.days - st.mu) / st.sd < 4),
 sized AS (SELECT *, count(*) OVER (PARTITION BY species) AS n_rows FROM z2),
 big AS (SELECT record_id, species, dbh_cm, days FROM sized WHERE n_rows >= 50),
-knots AS (
-  SELECT species, min(days) AS lo, max(days) AS hi, median(days) AS mid, count(*) AS nd
-  FROM (SELECT DISTINCT species, days FROM big) GROUP BY species),
-bt AS (
-  SELECT b.*, k.nd, CASE WHEN k.hi > k.lo THEN (b.days - k.lo) / (k.hi - k.lo) END AS t,
-         CASE WHEN k.hi > k.lo THEN (k.mid - k.lo) / (k.hi - k.lo) END AS m
-  FROM big b JOIN knots k USING (species)),
-bg AS (
-  SELECT *, pow(greatest(t, 0), 3) - pow(greatest(t - 1, 0), 3)
-            - (pow(greatest(t - m, 0), 3) - pow(greatest(t - 1, 0), 3)) / (1 - m) AS g FROM bt),
-sums AS (
-  SELECT species, any_value(nd) AS nd, count(*) AS n, avg(t) AS mt, avg(g) AS mg, avg(dbh_cm) AS my,
-         var_pop(t) * count(*) AS stt, covar_pop(t, g) * count(*) AS stg, covar_pop(t, dbh_cm) * count(*) AS sty,
-         var_pop(g) * count(*) AS sgg, covar_pop(g, dbh_cm) * count(*) AS sgy, var_pop(dbh_cm) * count(*) AS syy
-  FROM bg GROUP BY species),
-c1 AS (
-  SELECT *, CASE WHEN stt > 0 THEN stg / stt END AS a, CASE WHEN stt > 0 THEN sty / stt END AS b FROM sums),
-c2 AS (SELECT *, sgg - a * stg AS w, sgy - a * sty AS c FROM c1),
-c3 AS (
-  SELECT *, (nd >= 3 AND n > 3 AND w > 0 AND c <> 0) AS use_g FROM c2),
-c4 AS (
-  SELECT *, CASE WHEN use_g THEN c * c / w ELSE 0 END AS q FROM c3),
-c5 AS (SELECT *, syy - coalesce(b * sty, 0) - q AS r FROM c4),
-coef AS (
-  SELECT *, CASE WHEN use_g THEN greatest(0, 1 - r / ((n - 3) * q)) ELSE 0 END AS s FROM c5),
-fit AS (
-  SELECT g.record_id, g.species, g.dbh_cm, g.days,
-         CASE WHEN c.nd <= 1 THEN c.my
-              WHEN c.use_g THEN c.my + c.b * (g.t - c.mt) + c.s * (c.c / c.w) * (g.g - c.mg - c.a * (g.t - c.mt))
-              ELSE c.my + c.b * (g.t - c.mt) END AS fitted
-  FROM bg g JOIN coef c USING (species)),
-res AS (SELECT *, dbh_cm - fitted AS residual FROM fit),
+{spline_sql("big", "r_")},
+res AS (SELECT *, dbh_cm - fitted AS residual FROM r_fit),
 kept_big AS (
   SELECT r.record_id, r.species, r.dbh_cm, r.days FROM res r JOIN (
     SELECT species, stddev_samp(residual) AS sdr FROM res GROUP BY species) sd USING (species)
@@ -150,7 +160,18 @@ kept_big AS (
 trimmed AS (
   SELECT * FROM kept_big
   UNION ALL SELECT record_id, species, dbh_cm, days FROM sized WHERE n_rows < 50),
-named AS (SELECT * FROM trimmed WHERE len(regexp_extract_all(species, '\\S+')) >= 2)
-SELECT record_id, species, dbh_cm, days FROM named WHERE species IN (
-  SELECT species FROM named GROUP BY species HAVING count(*) >= 100)
+named AS (SELECT * FROM trimmed WHERE len(regexp_extract_all(species, '\\S+')) >= 2),
+training AS (
+  SELECT record_id, species, dbh_cm, days FROM named WHERE species IN (
+    SELECT species FROM named GROUP BY species HAVING count(*) >= 100))"""
+
+TRAINING_TABLE_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species, dbh_cm, days FROM training\n"
+FILTER_PLAUSIBLE_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species, dbh_cm, days FROM plaus\n"
+FILTER_SPECIES_SPREAD_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species FROM spread\n"
+TRIM_ZSCORE_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species FROM z2\n"
+TRIM_RESIDUALS_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species FROM trimmed\n"
+FILTER_SPECIES_NAMES_SQL = TRAINING_STEPS_SQL + "\nSELECT record_id, species FROM training\n"
+FIT_GROWTH_SPLINE_SQL = TRAINING_STEPS_SQL + f""",
+{spline_sql("training", "f_")}
+SELECT record_id, species, fitted, dbh_cm - fitted AS residual, s AS shrinkage FROM f_fit
 """
