@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from arborcast.config import YEAR_DAYS
 from arborcast.operators import forecast, sampling, stats
 from arborcast.plans.common import stage
-from arborcast.plans.training import TRAINING_TABLE_SQL, training_table, trees
+from arborcast.plans.training import TRAINING_STEPS_SQL, TRAINING_TABLE_SQL, spline_sql, training_table, trees
 from arborcast.session import join_group_table, materialize, work_dir
 from arborcast.sources import load_readings
 from arborcast.sources.tables import write_keyed
@@ -145,7 +145,10 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of prediction error per species and 5 cm diameter bin."""
-    rows = training_table(spark, data_dir).withColumn("_hist", F.round(F.col("dbh_cm") * 0.97 + 0.5, 1))
+    # The stand-in rounds the value scaled by ten, half away from zero, so a
+    # float just under a decimal tie (15.0499...) rounds up as the decimal would.
+    hist = F.round((F.col("dbh_cm") * 0.97 + 0.5) * 10) / 10
+    rows = training_table(spark, data_dir).withColumn("_hist", hist)
     rows = rows.withColumn("error", F.col("dbh_cm") - F.col("_hist")) \
         .withColumn("bin", (F.ceil(F.col("dbh_cm") / 5) * 5).cast("long"))
     return stats.box_stats(rows, ["species", "bin"], "error")
@@ -188,3 +191,71 @@ WITH r AS (
   FROM ({TRAINING_TABLE_SQL}) t)
 SELECT record_id, species FROM r WHERE rk <= round_even(0.15 * n, 0)
 """
+
+SAMPLE_CAP_SQL = f"""
+WITH r AS (
+  SELECT record_id, species,
+         row_number() OVER (PARTITION BY species ORDER BY md5('42|' || CAST(record_id AS VARCHAR)), record_id) AS rk
+  FROM ({TRAINING_TABLE_SQL}) t)
+SELECT record_id, species FROM r WHERE rk <= 3000
+"""
+
+ADD_ORIGIN_ANCHORS_SQL = f"""
+SELECT record_id AS source_id, species, days, dbh_cm, false AS is_anchor FROM ({TRAINING_TABLE_SQL}) t
+UNION ALL
+SELECT record_id AS source_id, species, 0.0 AS days, 0.0 AS dbh_cm, true AS is_anchor FROM ({SAMPLE_FRACTION_SQL}) s
+"""
+
+SHUFFLE_ROWS_SQL = f"""
+SELECT source_id, is_anchor,
+       row_number() OVER (ORDER BY md5('42|' || CAST(source_id AS VARCHAR) || '|' || CAST(CAST(is_anchor AS INT) AS VARCHAR)),
+                          source_id, is_anchor) AS position
+FROM ({ADD_ORIGIN_ANCHORS_SQL}) a
+"""
+
+INVERSION_FLAG_SQL = f"""
+WITH b AS ({BINNED_MEAN_SQL}),
+e AS (SELECT *, min(mean_dbh) OVER (PARTITION BY species) AS mn, max(mean_dbh) OVER (PARTITION BY species) AS mx
+      FROM b),
+k AS (SELECT species, bin, mean_dbh, lag(mean_dbh) OVER (PARTITION BY species ORDER BY bin) AS prev
+      FROM e WHERE mean_dbh = mn OR mean_dbh = mx)
+SELECT species, coalesce(bool_and(mean_dbh < prev) FILTER (WHERE prev IS NOT NULL), true) AS minmax_dif
+FROM k GROUP BY species
+"""
+
+ERROR_BY_BIN_SQL = f"""
+WITH e AS (SELECT species, CAST(ceil(dbh_cm / 5) * 5 AS BIGINT) AS bin,
+                  dbh_cm - round(dbh_cm * 0.97 + 0.5, 1) AS error
+           FROM ({TRAINING_TABLE_SQL}) t),
+q AS (SELECT species, bin, count(*) AS n, quantile_cont(error, 0.25) AS q1, quantile_cont(error, 0.5) AS median,
+             quantile_cont(error, 0.75) AS q3 FROM e GROUP BY species, bin)
+SELECT q.species, q.bin, any_value(q.n) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+       min(error) FILTER (WHERE error >= q1 - 1.5 * (q3 - q1)) AS lower,
+       max(error) FILTER (WHERE error <= q3 + 1.5 * (q3 - q1)) AS upper,
+       count(*) FILTER (WHERE error < q1 - 1.5 * (q3 - q1) OR error > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM e JOIN q USING (species, bin) GROUP BY q.species, q.bin
+"""
+
+GROWTH_CURVES_SQL = TRAINING_STEPS_SQL + f""",
+{spline_sql("training", "c_")},
+rng AS (SELECT species, min(days) AS x0, max(days) AS x1 FROM training GROUP BY species),
+pts AS (SELECT species, p AS point, x0 + (p - 1) * (x1 - x0) / 79 AS days FROM rng, range(1, 81) r(p)),
+gt AS (
+  SELECT p.species, p.point, p.days, c.nd, c.n, c.mt, c.mg, c.my, c.stt, c.a, c.b, c.w, c.c, c.q, c.r, c.s, c.use_g,
+         CASE WHEN k.hi > k.lo THEN (p.days - k.lo) / (k.hi - k.lo) END AS t,
+         CASE WHEN k.hi > k.lo THEN (k.mid - k.lo) / (k.hi - k.lo) END AS m
+  FROM pts p JOIN c_coef c USING (species) JOIN c_knots k USING (species)),
+gu AS (
+  SELECT *, pow(greatest(t, 0), 3) - pow(greatest(t - 1, 0), 3)
+            - (pow(greatest(t - m, 0), 3) - pow(greatest(t - 1, 0), 3)) / (1 - m) - mg - a * (t - mt) AS u
+  FROM gt),
+f AS (
+  SELECT species, point, days,
+         CASE WHEN nd <= 1 THEN my WHEN use_g THEN my + b * (t - mt) + s * (c / w) * u
+              ELSE my + b * (t - mt) END AS fit,
+         CASE WHEN nd > 1 AND n - 2 - s > 0 THEN
+           (r + (1 - s) * (1 - s) * q) / (n - 2 - s)
+           * (1.0 / n + pow(t - mt, 2) / stt + CASE WHEN use_g THEN s * u * u / w ELSE 0 END) END AS v
+  FROM gu)
+SELECT species, point, days, fit, fit - 1.96 * sqrt(v) AS lower, fit + 1.96 * sqrt(v) AS upper FROM f
+"""
