@@ -88,9 +88,34 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+WRITE_SPREAD = 16  # tasks that share the rows of one key value when writing partitioned output
+
+
+def partition_value(col: str):
+    """A short, filesystem-safe folder value for a key: a readable prefix and a hash of the whole value.
+
+    Keys such as species names may be hundreds of characters long or hold
+    characters a file system rejects; the full value stays in the data.
+    """
+    c = F.col(col).cast("string")
+    return F.concat(F.substring(F.regexp_replace(c, "[^A-Za-z0-9]+", "_"), 1, 48), F.lit("-"),
+                    F.hex(F.xxhash64(c)))
+
+
 def write_keyed(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> str:
-    """Write one Parquet partition per key value (for example per species)."""
-    df.repartition(*keys).write.mode(mode).partitionBy(*keys).parquet(path)
+    """Write one Parquet partition folder per key value (for example per species).
+
+    Folders are named by ``partition_value`` in ``<key>_part`` columns; the key
+    columns stay in the files. Rows of one key are spread over a few writer
+    tasks by a row hash, so a key holding a large share of rows is not written
+    by a single task.
+    """
+    parts = [f"{k}_part" for k in keys]
+    out = df
+    for k, p in zip(keys, parts):
+        out = out.withColumn(p, partition_value(k))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITE_SPREAD))
+    out.repartition(*[F.col(p) for p in parts], spread).write.mode(mode).partitionBy(*parts).parquet(path)
     return path
 
 
@@ -103,7 +128,7 @@ def write_features(df: DataFrame, path: str, x: str = "x", y: str = "y", mode: s
 
 
 def write_raster(cells: DataFrame, grids: DataFrame, path: str, keys: list[str], mode: str = "overwrite") -> str:
-    """Write raster cells partitioned by ``keys`` and the grid table beside them."""
-    cells.write.mode(mode).partitionBy(*keys).parquet(f"{path}/cells")
+    """Write raster cells partitioned by ``keys`` (as in ``write_keyed``) and the grid table beside them."""
+    write_keyed(cells, f"{path}/cells", keys, mode)
     grids.write.mode(mode).parquet(f"{path}/grids")
     return path
