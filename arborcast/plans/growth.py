@@ -259,3 +259,35 @@ f AS (
   FROM gu)
 SELECT species, point, days, fit, fit - 1.96 * sqrt(v) AS lower, fit + 1.96 * sqrt(v) AS upper FROM f
 """
+
+ANNUAL_INCREMENTS_SQL = TRAINING_STEPS_SQL + f""",
+pred AS (SELECT record_id, species, days, dbh_cm AS ph, 1.05 * dbh_cm + days / 3650 AS pf FROM training),
+long AS (
+  SELECT record_id, species || chr(31) || 'historic' AS species, ph AS dbh_cm, days FROM pred
+  UNION ALL SELECT record_id, species || chr(31) || 'future' AS species, pf AS dbh_cm, days FROM pred),
+{spline_sql("long", "a_")},
+yr AS (SELECT species, CAST(ceil(days / 365) AS BIGINT) AS year, avg(fitted) AS mf FROM a_fit GROUP BY ALL),
+years AS (SELECT species, unnest(range(0, max(year) + 1)) AS year FROM yr GROUP BY species),
+gt AS (
+  SELECT y.species, y.year, 365.0 * (y.year + 1) AS x, c.nd, c.mt, c.mg, c.my, c.a, c.b, c.w, c.c, c.s, c.use_g,
+         CASE WHEN k.hi > k.lo THEN (365.0 * (y.year + 1) - k.lo) / (k.hi - k.lo) END AS t,
+         CASE WHEN k.hi > k.lo THEN (k.mid - k.lo) / (k.hi - k.lo) END AS m
+  FROM years y JOIN a_coef c USING (species) JOIN a_knots k USING (species)),
+gu AS (
+  SELECT *, pow(greatest(t, 0), 3) - pow(greatest(t - 1, 0), 3)
+            - (pow(greatest(t - m, 0), 3) - pow(greatest(t - 1, 0), 3)) / (1 - m) - mg - a * (t - mt) AS u
+  FROM gt),
+lv AS (
+  SELECT g.species, g.year,
+         coalesce(y.mf, CASE WHEN g.nd <= 1 THEN g.my WHEN g.use_g THEN g.my + g.b * (g.t - g.mt) + g.s * (g.c / g.w) * g.u
+                             ELSE g.my + g.b * (g.t - g.mt) END) AS level
+  FROM gu g LEFT JOIN yr y USING (species, year)),
+inc AS (
+  SELECT *, CASE WHEN level - lag(level, 1, 0) OVER (PARTITION BY species ORDER BY year) > 1e-12 * greatest(abs(level), 1)
+                 THEN level - lag(level, 1, 0) OVER (PARTITION BY species ORDER BY year) ELSE 0 END AS raw FROM lv),
+filled AS (
+  SELECT *, CASE WHEN raw = 0 THEN avg(raw) FILTER (WHERE raw <> 0) OVER (PARTITION BY species) ELSE raw END AS increment
+  FROM inc)
+SELECT split_part(species, chr(31), 1) AS species, split_part(species, chr(31), 2) AS scenario, year, level, increment
+FROM filled
+"""
