@@ -256,8 +256,9 @@ def main_text(html: str, weights: list[float]) -> str:
     for k, block in enumerate(blocks):
         look = sum(w * x for w, x in zip(weights, block_features(block)))
         scores.append(PLACE_WEIGHT * block.place + max(-MAX_TEXT_WEIGHT, min(MAX_TEXT_WEIGHT, look)))
-        near = [(k - 1, NEIGHBOUR_COST)] * (k > 0) + [(last[block.parent], SIBLING_COST)] * (block.parent in last)
-        links += [(other, k, cost * (1 if blocks[other].place == block.place else APART)) for other, cost in near]
+        for other, cost in ((k - 1 if k else None, NEIGHBOUR_COST), (last.get(block.parent), SIBLING_COST)):
+            if other is not None:
+                links.append((other, k, cost if blocks[other].place == block.place else cost * APART))
         last[block.parent] = k
     return " ".join(b.text for b, keep in zip(blocks, minimum_cut(scores, links)) if keep)
 
