@@ -8,8 +8,9 @@ become candidates, and candidates are confirmed on their full sets.
 Copies with equal sets count as one document until the end. In a band's
 bucket every document is first compared with the smallest id. After that only
 pairs from different groups are compared, so a bucket full of near copies
-costs about as many comparisons as it has members, and no link that could
-join two groups is left out.
+costs about as many comparisons as it has members. Most pairs across groups
+are ruled out by long signatures; the others are confirmed, so no link that
+could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ BANDS, ROWS = 32, 4
 # of 3.7. Pairs that differ in more than this many aren't compared: five deviations above.
 MAX_BITS_APART = 36
 
+# Pairs across groups are first compared on this many words of 64 signature bits. The limit is five
+# deviations above the bits that differ at 75 %; it rules out nearly all pairs below 68 %.
+SKETCH_WORDS = 32
+MAX_SKETCH_APART = int(64 * SKETCH_WORDS * 0.125 + 5 * (64 * SKETCH_WORDS * 0.125 * 0.875) ** 0.5)
+
 # Shingles permuted at once, so that the work stays in the processor's cache.
 BLOCK = 1 << 16
 
@@ -65,7 +71,7 @@ def signatures(sets: list[np.ndarray], coordinates: int = BANDS * ROWS) -> np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n, print_1, print_2, bits_1, bits_2, bands)."""
+    """(id, text) to (id, n, print_1, print_2, bits_0, bits_1, bands)."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
@@ -85,7 +91,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(n), pa.array(prints[::2]), pa.array(prints[1::2]), pa.array(bits[:, 0]),
                  pa.array(bits[:, 1]), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))],
-                ["id", "n", "print_1", "print_2", "bits_1", "bits_2", "bands"])
+                ["id", "n", "print_1", "print_2", "bits_0", "bits_1", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,6 +101,17 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["id", "shingles"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, shingles) to (id, bits_0, bits_1, ...), the lowest bits of a long signature."""
+    names = ["id", *[f"bits_{k}" for k in range(SKETCH_WORDS)]]
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in part.column(1)]
+            bits = np.packbits((signatures(sets, 64 * SKETCH_WORDS) & 1).astype(bool), axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([part.column(0), *[pa.array(c) for c in bits.T.copy()]], names)
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, set_a, set_b) to the (a, b) that are similar enough."""
     for batch in batches:
@@ -106,11 +123,10 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _alike(a: str, b: str) -> Column:
-    """Whether sizes and signature bits of two documents allow the similarity."""
-    apart = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in ("bits_1", "bits_2")), F.lit(0))
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (apart <= MAX_BITS_APART) & (100 * F.least(n, m) >= MIN_PERCENT * F.greatest(n, m))
+def _alike(a: str, b: str, words: int, most: int) -> Column:
+    """Whether at most so many signature bits of two documents differ."""
+    apart = [F.bit_count(F.col(f"{a}.bits_{k}").bitwiseXOR(F.col(f"{b}.bits_{k}"))) for k in range(words)]
+    return sum(apart[1:], apart[0]) <= most
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,7 +148,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
     described = stored(texts.mapInArrow(
-        _describe, "id long, n long, print_1 long, print_2 long, bits_1 long, bits_2 long, bands array<long>"), "described")
+        _describe, "id long, n long, print_1 long, print_2 long, bits_0 long, bits_1 long, bands array<long>"), "described")
     prints = ["n", "print_1", "print_2"]
     classes = described.filter("n > 0").groupBy(*prints).agg(F.min("id").alias("first"))
     firsts = described.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
@@ -141,7 +157,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     buckets = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     members = stored(banded.join(buckets, "band").select("band", "id", "hub"), "members")
     ids = members.select("id").distinct()
-    marks = stored(described.select("id", "n", "bits_1", "bits_2").join(ids, "id", "left_semi").dropDuplicates(["id"]), "marks")
+    marks = stored(described.select("id", "bits_0", "bits_1").join(ids, "id", "left_semi").dropDuplicates(["id"]), "marks")
     sets = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles binary"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -151,19 +167,24 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     to_hub = members.filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct().alias("p")
     near_hub = (to_hub.join(marks.alias("x"), F.col("p.a") == F.col("x.id")).join(marks.alias("y"), F.col("p.b") == F.col("y.id"))
-                .filter(_alike("x", "y")).select("p.a", "p.b"))
+                .filter(_alike("x", "y", 2, MAX_BITS_APART)).select("p.a", "p.b"))
     groups = connected_components(stored(confirmed(near_hub), "hub-links"))
 
-    grouped = members.select("band", "id").join(marks, "id").join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
+    grouped = members.select("band", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = grouped.groupBy("band", "component").agg(F.count(F.lit(1)).alias("members"))
     mixed = parts.groupBy("band").agg(F.max_by("component", F.struct("members", "component")).alias("main"),
                                       F.count(F.lit(1)).alias("parts")).filter("parts > 1").drop("parts")
     open_members = stored(grouped.join(mixed, "band"), "open")
-    others = open_members.filter("component != main")
-    across = (others.alias("x").join(open_members.alias("y"), (F.col("x.band") == F.col("y.band"))
-                                     & (F.col("x.component") != F.col("y.component")) & _alike("x", "y"))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    bands = open_members.groupBy("id").agg(F.collect_list("band").alias("bands"))
+    schema = ", ".join(["id long", *[f"bits_{k} long" for k in range(SKETCH_WORDS)]])
+    sketched = stored(sets.join(bands, "id", "left_semi").mapInArrow(_sketches, schema).join(bands, "id"), "sketches")
+    compared = open_members.join(sketched, "id")
+    x, y = compared.filter("component != main").alias("x"), compared.alias("y")
+    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
+                    & _alike("x", "y", SKETCH_WORDS, MAX_SKETCH_APART)
+                    & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band"))  # a pair's first bucket only
+                    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     label = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"group_{name}"))
     joined = (stored(confirmed(across), "links-across").join(label("a"), "a", "left").join(label("b"), "b", "left")
               .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
