@@ -9,6 +9,7 @@ log-likelihood ratio of a string's character pairs tells which it resembles.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ KINDS = ("assign", "access", "hex", "random")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 STATES = len(SYMBOLS) + 1
 
+# What is known of characters in general weighs as much as this many pairs.
+PRIOR_PAIRS = 5.0
+
 # A string is reported when its mean log-likelihood ratio per pair reaches this.
 MIN_RATIO = 0.5
 
@@ -40,8 +44,8 @@ def symbol_pairs(token: Column) -> Column:
 def train_ratios(samples: DataFrame, token: str = "token", random: str = "random") -> list[float]:
     """Log-likelihood ratio of every character pair, from labelled strings.
 
-    ``random`` tells random strings from ordinary ones. Counts are smoothed by
-    adding one, so pairs without samples are neutral. The result has one value
+    ``random`` tells random strings from ordinary ones. A character after which
+    little was seen is followed as characters are in general. The result has one value
     per pair of symbols, whatever the number of samples. Strings under two
     characters and rows with a null are passed over.
     """
@@ -50,9 +54,15 @@ def train_ratios(samples: DataFrame, token: str = "token", random: str = "random
     counts = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(
         F.count(F.lit(1)).alias("n")).collect()}
 
+    firsts, seconds = Counter(), Counter()
+    for (label, pair), n in counts.items():
+        firsts[label, pair // STATES] += n
+        seconds[label, pair % STATES] += n
+        seconds[label, None] += n
+
     def chance(label: bool, pair: int) -> float:
-        row = range(pair - pair % STATES, pair - pair % STATES + STATES)
-        return (counts.get((label, pair), 0) + 1) / (sum(counts.get((label, p), 0) for p in row) + STATES)
+        second = (seconds[label, pair % STATES] + 1) / (seconds[label, None] + STATES)
+        return (counts.get((label, pair), 0) + PRIOR_PAIRS * second) / (firsts[label, pair // STATES] + PRIOR_PAIRS)
 
     return [math.log(chance(True, p) / chance(False, p)) for p in range(STATES * STATES)]
 

@@ -17,7 +17,9 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections import ChainMap
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,47 +37,66 @@ INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
-# A tokenizer keeps the ids of at most this many different words.
-MAX_CACHED_WORDS = 600_000
+# A Python worker keeps the ids of at most this many different words; the first ones it meets are the common ones.
+MAX_CACHED_WORDS = 1_000_000
 
 
-def word_encoder(path: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as bytes, for a byte-level tokenizer that splits before single spaces.
+class WordEncoder:
+    """Ids of texts as bytes, for a byte-level tokenizer that splits before single spaces.
 
-    No token of such a tokenizer spans a single space that stands between two
-    other characters, unless it starts with it. So each different word is
-    encoded once and a text's ids are those of its words in a row. Texts with
-    other white space beside a space are cut only where this holds.
+    No token of such a tokenizer goes across a single space between two other
+    characters, though one may start with it. So each different word is
+    encoded once, and a text's ids are those of its words in a row. A text
+    with other white space beside a space is cut only where this holds.
     """
-    from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, bytes] = {}
-    cut, beside = re.compile(r"(?<!\s) (?!\s)"), re.compile(r" \s|\s |^ | $")
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-    def learn(parts: list[str]) -> None:
-        codes = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        known.update(zip(parts, (np.array(c.ids, "<u4").tobytes() for c in codes)))
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.known: dict[str, bytes] = {}  # by the word without the space before it
 
-    def parts_of(text: str) -> list[str]:
-        first, *rest = text.split(" ")
-        parts = [first, *[" " + w for w in rest]]
-        if all(map(known.__contains__, parts)) or not beside.search(text):
-            return parts
-        first, *rest = cut.split(text)
-        return [first, *[" " + w for w in rest]]
+    def _ids(self, parts: list[str]) -> list[bytes]:
+        return [np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
 
-    def encode(texts: list[str]) -> list[bytes]:
-        split = [parts_of(t) for t in texts]
-        new = [w for w in set().union(*split) if w not in known]
-        if len(known) + len(new) > MAX_CACHED_WORDS:
-            known.clear()
-            new = list(set().union(*split))
-        learn(new)
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text, as little-endian unsigned 32-bit integers."""
+        split = [t.split(" ") for t in texts]
+        new = list(set().union(*(s[1:] for s in split)).difference(self.known))
+        # A part that is empty or has white space at its edge can't stand by itself.
+        plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        words = dict(zip(plain, self._ids([" " + w for w in plain])))
+        if len(self.known) + len(words) <= MAX_CACHED_WORDS:
+            self.known.update(words)
+            words = self.known
+        elif words:
+            words = ChainMap(words, self.known)
+        else:
+            words = self.known
+        firsts = self._ids([s[0] for s in split])
+        return [self._joined(text, first, s, words) for text, first, s in zip(texts, firsts, split)]
 
-    return encode
+    def _joined(self, text: str, first: bytes, split: list[str], words: Mapping[str, bytes]) -> bytes:
+        if split[0][-1:].isspace() or not split[0] and len(split) > 1:
+            return self._by_safe_cuts(text)
+        try:
+            return first + b"".join(map(words.__getitem__, split[1:]))
+        except KeyError:
+            return self._by_safe_cuts(text)
+
+    def _by_safe_cuts(self, text: str) -> bytes:
+        first, *rest = SAFE_CUT.split(text)
+        return b"".join(self._ids([first, *[" " + w for w in rest]]))
+
+
+SAFE_CUT = re.compile(r"(?<!\s) (?!\s)")
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder for a tokenizer file; a Python worker keeps it from one task to the next."""
+    return WordEncoder(path)
 
 
 def skippable(magic: int, body: bytes) -> bytes:
@@ -136,7 +157,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, id_col: str =
                .repartitionByRange("id").sortWithinPartitions("id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer), struct.pack("<I", END_ID)
+        encode, end = word_encoder(tokenizer).encode, struct.pack("<I", END_ID)
 
         def encoded() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
