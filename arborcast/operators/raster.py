@@ -238,17 +238,24 @@ def zonal_mean(points: DataFrame, raster: DataFrame, grid: Grid, radius_m: float
     cover = disc_cells(points, grid, radius_m, key)
     joined = cover.join(raster.select("ix", "iy", "value"), ["ix", "iy"], "left")
     w = F.when(F.col("value").isNotNull(), F.col("share"))
-    return joined.groupBy(key).agg(F.try_divide(F.sum(w * F.col("value")), F.sum(w)).alias("value"))
+    means = joined.groupBy(key).agg(F.try_divide(F.sum(w * F.col("value")), F.sum(w)).alias("value"))
+    return _every_point(points, key).join(means, key, "left")
+
+
+def _every_point(points: DataFrame, key: str) -> DataFrame:
+    """The keys of all points with coordinates, also of those outside the raster."""
+    return points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(key)
 
 
 def zonal_mode(points: DataFrame, raster: DataFrame, grid: Grid, radius_m: float, key: str = "record_id") -> DataFrame:
     """The class code with the largest covered area in each point's disc; ties
-    (sums equal to 9 decimals) go to the larger code; null without data."""
+    (sums equal to 9 decimals) go to the larger code. One row per point with
+    coordinates; null where the disc meets no data."""
     cover = disc_cells(points, grid, radius_m, key)
     joined = cover.join(raster.select("ix", "iy", F.col("value").alias("code")), ["ix", "iy"], "left")
     agg = joined.groupBy(key).agg(F.collect_list(F.when(F.col("code").isNotNull(), F.struct(
         F.col("code").cast("long").alias("code"), F.col("share").alias("w")))).alias("_cw"))
-    return agg.select(key, mode_of("_cw").alias("code"))
+    return _every_point(points, key).join(agg.select(key, mode_of("_cw").alias("code")), key, "left")
 
 
 def mode_of(col: str) -> Column:

@@ -1,16 +1,10 @@
-"""Session helpers: lineage cuts and group-table joins with a checked broadcast."""
+"""Session helpers: lineage cuts and joins with group-level tables."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Group-level tables (one row per species, year, bin, ...) with at most this
-# many rows are broadcast; larger ones fall back to a shuffled join, where
-# adaptive execution splits skewed keys.
-MAX_BROADCAST_ROWS = 2_000_000
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "arborcast") -> SparkSession:
@@ -65,14 +59,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_group_table(df: DataFrame, table: DataFrame, on, how: str = "inner",
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a group-level table onto row-level data.
+def join_group_table(df: DataFrame, table: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a group-level table (one row per species, year, bin, ...) onto row-level data.
 
-    The table is materialised and counted; it is broadcast only when its row
-    count is within ``max_rows``, otherwise the join shuffles both sides.
+    The table is written once, so the rows it was made from aren't computed
+    again, and Spark knows its size in bytes: it broadcasts a small one and
+    shuffles both sides for a large one, splitting skewed keys.
     """
-    table = materialize(table)
-    if table.count() <= max_rows:
-        table = F.broadcast(table)
-    return df.join(table, on, how)
+    spark, path = table.sparkSession, work_dir(table.sparkSession, "groups")
+    table.write.parquet(path)
+    return df.join(spark.read.schema(table.schema).parquet(path), on, how)
