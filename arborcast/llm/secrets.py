@@ -83,7 +83,9 @@ def labelled_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     credentials themselves. Each word also yields a digest in base 64, cut to
     the length of a key, as a random string.
     """
-    chosen = docs.select(id_col, text_col).orderBy(F.xxhash64(id_col), id_col).limit(max_documents)
+    place = F.xxhash64(id_col)
+    last = docs.select(place.alias("place")).orderBy("place").limit(max_documents).agg(F.max("place")).first()[0]
+    chosen = docs.filter(place <= F.lit(last).cast("long"))
     word = chosen.select(F.explode(F.regexp_extract_all(
         X.text_or_empty(text_col), F.lit(r"[A-Za-z_/+-]{6,}+(?![0-9])"), F.lit(0))).alias("word")).distinct()
     digest = F.substring(F.base64(F.unhex(F.sha2(F.col("word").cast("binary"), 256))), 1, 40)
