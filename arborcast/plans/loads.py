@@ -8,15 +8,20 @@ from arborcast.session import work_dir
 from arborcast.sources.tables import read_table, write_table
 from arborcast.streaming import inventory
 
-TABLE_FILE = "tree_inventory.parquet"
+
+def load_files(data_dir: str) -> str:
+    """The inventory's load files, whether the table is one file or a folder of part files.
+
+    The stream reader takes a single file only through a glob; this one matches just that name.
+    """
+    return f"{data_dir.rstrip('/')}/tree_inventory.parque[t]"
 
 
 def ingest_inventory_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the inventory, drop re-sent records, validate and split into clean rows and a quarantine."""
     out = out_dir or work_dir(spark, "ingest")
     schema = read_table(spark, data_dir, "tree_inventory").schema
-    inventory.run_ingest(spark, data_dir, f"{out}/table", f"{out}/checkpoint", schema, glob=TABLE_FILE,
-                         max_files_per_trigger=1)
+    inventory.run_ingest(spark, load_files(data_dir), f"{out}/table", f"{out}/checkpoint", schema)
     return inventory.read_ingested(spark, f"{out}/table")
 
 
@@ -24,17 +29,18 @@ def load_lateness_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     """Stream the inventory and count rows, records and late rows per survey month."""
     out = out_dir or work_dir(spark, "lateness")
     schema = read_table(spark, data_dir, "tree_inventory").schema
-    inventory.run_lateness(spark, data_dir, f"{out}/table", f"{out}/checkpoint", schema, glob=TABLE_FILE,
-                           max_files_per_trigger=1)
+    inventory.run_lateness(spark, load_files(data_dir), f"{out}/table", f"{out}/checkpoint", schema)
     return inventory.read_lateness(spark, f"{out}/table")
 
 
 def merge_inventory_loads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the daily loads into a current table keyed by record id; report counts per load day."""
+    """Merge the daily loads into a current table keyed by record id; report counts per load day.
+
+    With the same ``out_dir``, a later run merges only the days that came since.
+    """
     out = out_dir or work_dir(spark, "loads")
-    current, counts = inventory.merge_loads(read_table(spark, data_dir, "tree_inventory"))
-    write_table(current, f"{out}/current")
-    write_table(counts, f"{out}/counts")
+    inventory.merge_loads(spark, read_table(spark, data_dir, "tree_inventory"), out)
+    write_table(inventory.load_counts(spark, out), f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 

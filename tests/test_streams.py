@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from arborcast.plans import loads
 from arborcast.streaming import inventory
 
 SCHEMA = ("record_id long, species string, dbh_cm double, days double, x double, y double, "
@@ -70,12 +71,42 @@ def test_lateness_counts_resume(spark, tmp_path):
     assert got == {dt.date(2020, 1, 1): (9, 8, 2), dt.date(2020, 3, 1): (1, 1, 0)}
 
 
-def test_merge_loads_counts_and_current_table(spark):
-    rows = _rows()
-    df = spark.createDataFrame(rows, SCHEMA)
-    current, counts = inventory.merge_loads(df)
-    by_day = {r.load_date: (r.rows, r.new_records, r.repeated_rows, r.current_records) for r in counts.collect()}
+def test_lateness_does_not_depend_on_file_order(spark, tmp_path):
+    src, out, ck = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for days in ({300}, {1}, {0}):
+        _write_loads(spark, src, _rows(), days)
+        inventory.run_lateness(spark, src, out, ck, schema, max_files_per_trigger=1)
+    got = {r.survey_month: (r.rows, r.records, r.late_rows) for r in inventory.read_lateness(spark, out).collect()}
+    assert got == {dt.date(2020, 1, 1): (9, 8, 2), dt.date(2020, 3, 1): (1, 1, 0)}
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+    spark.createDataFrame(_rows(), SCHEMA).repartition(3).write.parquet(str(tmp_path / "tree_inventory.parquet"))
+    got = {r.record_id: r.reason for r in loads.ingest_inventory_stream(spark, str(tmp_path)).collect()}
+    assert got == EXPECTED_REASONS
+    late = {r.survey_month: r.late_rows for r in loads.load_lateness_stream(spark, str(tmp_path)).collect()}
+    assert late == {dt.date(2020, 1, 1): 2, dt.date(2020, 3, 1): 0}
+
+
+def _part_files(folder):
+    return {p.relative_to(folder) for p in (folder / "current").rglob("*.parquet")}
+
+
+def test_merging_a_new_load_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    df, table = spark.createDataFrame(_rows(), SCHEMA), str(tmp_path)
+    first_days = df.where("loaded_at < '2020-06-01'")
+    inventory.merge_loads(spark, first_days, table, ids_per_part=3)
+    before = _part_files(tmp_path)
+    inventory.merge_loads(spark, first_days, table, ids_per_part=3)
+    assert _part_files(tmp_path) == before
+    inventory.merge_loads(spark, df, table, ids_per_part=3)  # brings records 1, 8 and 9
+    kept = {p.parts[1] for p in _part_files(tmp_path) & before}
+    assert kept == {"part=1"}
+    by_day = {r.load_date: (r.rows, r.new_records, r.repeated_rows, r.current_records)
+              for r in inventory.load_counts(spark, table).collect()}
     assert by_day == {dt.date(2020, 2, 1): (3, 3, 0, 3), dt.date(2020, 2, 2): (4, 4, 0, 7),
                       dt.date(2020, 11, 27): (3, 2, 1, 9)}
-    assert current.count() == 9
-    assert current.select("record_id").distinct().count() == 9
+    current = {r.record_id: r.loaded_at for r in spark.read.parquet(f"{table}/current").collect()}
+    assert sorted(current) == list(range(1, 10))
+    assert current[1] == dt.datetime(2020, 11, 27, 8)
