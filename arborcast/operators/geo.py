@@ -56,7 +56,7 @@ def _inside_ids(px: Column, py: Column) -> Column:
         return straddle & (px < x_at)
 
     ids = F.transform(F.filter(F.coalesce(F.col("_edges"), F.array()), crosses), lambda e: e["id"])
-    return F.array_distinct(F.filter(ids, lambda i: F.size(F.filter(ids, lambda j: j == i)) % 2 == 1))
+    return let(ids, lambda hit: F.array_distinct(F.filter(hit, lambda i: F.size(F.filter(hit, lambda j: j == i)) % 2 == 1)))
 
 
 def containing_polygon(points: DataFrame, polys: DataFrame, x: str = "x", y: str = "y",
@@ -192,26 +192,26 @@ def clip_polygons(polys: DataFrame, box: tuple[float, float, float, float], id_c
 
 # ---------------------------------------------------------------- distances
 
-def edges_within(points: DataFrame, edges: DataFrame, d_m: float, x: str = "x", y: str = "y") -> DataFrame:
-    """Add ``nearest_edge_m``: distance to the nearest edge, for points within ``d_m`` of one (else null).
-
-    Edges are bucketed on a square grid after padding their bounding box by
-    ``d_m`` (in degrees at the edge's latitude), so a point only meets edges
-    that can lie within ``d_m``.
-    """
-    cell = max(2.0 * d_m / 111000.0, 0.005)
+def edges_by_square(edges: DataFrame, size: float, d_m: float, pad_deg: float = 0.0) -> DataFrame:
+    """Edges collected per square (``_gx``, ``_gy``) of ``size`` degrees that they come within
+    ``d_m`` metres plus ``pad_deg`` degrees of, as array ``_near``."""
     lat_hi = F.greatest(F.abs(F.col("ay")), F.abs(F.col("by")))
-    pad_x = F.lit(d_m) / metres_per_degree_lon(F.least(lat_hi + 1.0, F.lit(89.0)))
-    pad_y = F.lit(d_m) / (metres_per_degree_lat(F.lit(0.0)) * 0.999)
-    gx0 = F.floor((F.least("ax", "bx") - pad_x) / cell)
-    gx1 = F.floor((F.greatest("ax", "bx") + pad_x) / cell)
-    gy0 = F.floor((F.least("ay", "by") - pad_y) / cell)
-    gy1 = F.floor((F.greatest("ay", "by") + pad_y) / cell)
-    cells = (edges.withColumn("_gx", F.explode(F.sequence(gx0, gx1)))
-             .withColumn("_gy", F.explode(F.sequence(gy0, gy1)))
-             .groupBy("_gx", "_gy").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("_near")))
-    keyed = points.withColumn("_gx", F.floor(F.col(x) / cell)).withColumn("_gy", F.floor(F.col(y) / cell))
-    joined = join_group_table(keyed, cells, ["_gx", "_gy"], "left")
+    pad_x = F.lit(d_m) / metres_per_degree_lon(F.least(lat_hi + 1.0, F.lit(89.0))) + pad_deg
+    pad_y = F.lit(d_m) / (metres_per_degree_lat(F.lit(0.0)) * 0.999) + pad_deg
+    gx0 = F.floor((F.least("ax", "bx") - pad_x) / size)
+    gx1 = F.floor((F.greatest("ax", "bx") + pad_x) / size)
+    gy0 = F.floor((F.least("ay", "by") - pad_y) / size)
+    gy1 = F.floor((F.greatest("ay", "by") + pad_y) / size)
+    return (edges.withColumn("_gx", F.explode(F.sequence(gx0, gx1)))
+            .withColumn("_gy", F.explode(F.sequence(gy0, gy1)))
+            .groupBy("_gx", "_gy").agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("_near")))
+
+
+def edges_within(points: DataFrame, edges: DataFrame, d_m: float, x: str = "x", y: str = "y") -> DataFrame:
+    """Add ``nearest_edge_m``: distance to the nearest edge, for points within ``d_m`` of one (else null)."""
+    size = max(2.0 * d_m / 111000.0, 0.005)
+    keyed = points.withColumn("_gx", F.floor(F.col(x) / size)).withColumn("_gy", F.floor(F.col(y) / size))
+    joined = join_group_table(keyed, edges_by_square(edges, size, d_m), ["_gx", "_gy"], "left")
     mx = metres_per_degree_lon(F.col(y))
     my = metres_per_degree_lat(F.col(y))
     dists = F.transform(F.coalesce(F.col("_near"), F.array()), lambda e: point_segment_distance_m(
@@ -220,6 +220,38 @@ def edges_within(points: DataFrame, edges: DataFrame, d_m: float, x: str = "x",
     return joined.withColumn("nearest_edge_m", F.when(nearest <= d_m, nearest)).drop("_gx", "_gy", "_near")
 
 
+def cells_near(cells: DataFrame, polys: DataFrame, d_m: float, max_res: float, id_col: str = "area_id") -> DataFrame:
+    """Cells that hold a point of a polygon or lie within ``d_m`` metres of one.
+
+    A cell spans ``left`` to ``left + res`` and ``bottom`` to ``bottom + res``,
+    in degrees; ``max_res`` bounds ``res``. With ``d_m`` 0 a cell stays when its
+    centre lies inside a polygon or an edge meets it.
+    """
+    size = max(2.0 * d_m / 111000.0, 2.0 * max_res)
+    left, bottom, right, top = F.col("left"), F.col("bottom"), F.col("left") + F.col("res"), F.col("bottom") + F.col("res")
+    placed = containing_polygon(cells.withColumn("_cx", left + F.col("res") / 2).withColumn("_cy", bottom + F.col("res") / 2),
+                                polys, "_cx", "_cy", id_col, out="_in_id")
+    keyed = placed.withColumn("_gx", F.floor(F.col("_cx") / size)).withColumn("_gy", F.floor(F.col("_cy") / size)) \
+        .withColumn("_mx", metres_per_degree_lon(F.col("_cy"))).withColumn("_my", metres_per_degree_lat(F.col("_cy")))
+    squares = edges_by_square(polygon_edges(polys, id_col), size, d_m, pad_deg=max_res)
+    joined = join_group_table(keyed, squares, ["_gx", "_gy"], "left")
+    mx, my = F.col("_mx"), F.col("_my")
+
+    def reaches(e):
+        ends = (e["ax"], e["ay"], e["bx"], e["by"])
+        meets = segment_meets_box(*ends, left, right, bottom, top)
+        if d_m == 0:
+            return meets
+        # Of two shapes that don't meet, the closest points include a corner or an end.
+        corners = [point_segment_distance_m(x, y, *ends, mx, my) for x in (left, right) for y in (bottom, top)]
+        tips = [F.hypot(F.greatest(left - x, x - right, F.lit(0.0)) * mx, F.greatest(bottom - y, y - top, F.lit(0.0)) * my)
+                for x, y in (ends[:2], ends[2:])]
+        return meets | (F.least(*corners, *tips) <= d_m)
+
+    near = F.col("_in_id").isNotNull() | F.coalesce(F.exists("_near", reaches), F.lit(False))
+    return joined.where(near).select(*cells.columns)
+
+
 # ---------------------------------------------------------------- grids
 
 def segment_meets_box(ax: Column, ay: Column, bx: Column, by: Column,
@@ -257,20 +289,3 @@ def cells_touched_by_edges(edges: DataFrame, grid: dict, id_col: str = "area_id"
     meets = segment_meets_box(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"),
                               cx0, cx0 + res, cy0, cy0 + res)
     return j.where(meets).select("ix", "iy", id_col).distinct()
-
-
-def make_grid_cells(extent: DataFrame, res: float) -> DataFrame:
-    """Cells of a template grid over each extent row (xmin, xmax, ymin, ymax).
-
-    round(span / res) cells from the south-west corner; adds x0, y0, res, nx,
-    ny, ix, iy and the centre cx, cy.
-    """
-    g = (extent.withColumn("x0", F.col("xmin")).withColumn("y0", F.col("ymin"))
-         .withColumn("res", F.lit(res))
-         .withColumn("nx", F.round((F.col("xmax") - F.col("xmin")) / res).cast("long"))
-         .withColumn("ny", F.round((F.col("ymax") - F.col("ymin")) / res).cast("long")))
-    g = g.where((F.col("nx") > 0) & (F.col("ny") > 0))
-    cells = (g.withColumn("ix", F.explode(F.sequence(F.lit(0).cast("long"), F.col("nx") - 1)))
-             .withColumn("iy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("ny") - 1))))
-    return cells.withColumn("cx", F.col("x0") + (F.col("ix") + 0.5) * res) \
-        .withColumn("cy", F.col("y0") + (F.col("iy") + 0.5) * res)

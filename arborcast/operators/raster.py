@@ -165,35 +165,36 @@ def resample_bilinear(spark, source: DataFrame, src: Grid, target: Grid) -> Data
     return agg.where(F.col("_w") > 0).select(*bands, "ix", "iy", (F.col("_wv") / F.col("_w")).alias("value"))
 
 
-def resample_nearest_grid(spark, source: DataFrame, src: Grid, target: Grid) -> DataFrame:
-    """Each target cell takes the value of the ``src`` cell containing its centre, for every band."""
-    t = grid_cells(spark, target)
-    sx = F.floor((F.col("cx") - src.x0) / src.res)
-    sy = F.floor((F.col("cy") - src.y0) / src.res)
-    wanted = t.select("ix", "iy", sx.alias("sx"), sy.alias("sy"))
-    src_cells = source.select("band", F.col("ix").alias("sx"), F.col("iy").alias("sy"), "value")
-    return wanted.join(src_cells, ["sx", "sy"]).select("band", "ix", "iy", "value")
+def _centres_inside(index: str, origin: str, target_origin: float, target_res: float, count: int) -> Column:
+    """Indexes along one axis of the target cells whose centre lies in the source cell ``index``."""
+    low = F.col(origin) + F.col(index) * F.col("res")
+    first = F.greatest(F.floor((low - target_origin) / target_res) - 1, F.lit(0).cast("long"))
+    last = F.least(F.floor((low + F.col("res") - target_origin) / target_res) + 1, F.lit(count - 1).cast("long"))
+    nearby = F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    return F.filter(nearby, lambda i: F.floor(
+        (F.lit(target_origin) + (i + 0.5) * target_res - F.col(origin)) / F.col("res")) == F.col(index))
 
 
-def resample_nearest(spark, cells: DataFrame, grids: DataFrame, layer: str, target: Grid, band: int = 1) -> DataFrame:
-    """Each target cell takes the source cell containing its centre (lowest tile on overlaps)."""
-    t = grid_cells(spark, target)
-    tiles = tiles_of(grids, layer)
-    hits = []
-    for tile in tiles:
-        sx = F.floor((F.col("cx") - float(tile["x0"])) / float(tile["res"]))
-        sy = F.floor((F.col("cy") - float(tile["y0"])) / float(tile["res"]))
-        hit = t.select("ix", "iy", F.lit(int(tile["tile"])).alias("tile"), F.lit(int(tile["grid_id"])).cast("long")
-                       .alias("grid_id"), sx.alias("sx"), sy.alias("sy"))
-        hits.append(hit.where((F.col("sx") >= 0) & (F.col("sx") < int(tile["nx"]))
-                              & (F.col("sy") >= 0) & (F.col("sy") < int(tile["ny"]))))
-    wanted = hits[0]
-    for h in hits[1:]:
-        wanted = wanted.unionByName(h)
-    src = cells.where(F.col("band") == band).select("grid_id", F.col("ix").cast("long").alias("sx"),
-                                                     F.col("iy").cast("long").alias("sy"), "value")
-    joined = wanted.join(src, ["grid_id", "sx", "sy"])
-    return joined.groupBy("ix", "iy").agg(F.min_by("value", "tile").alias("value"))
+def resample_nearest(cells: DataFrame, grids: DataFrame, layer: str, target: Grid, combine: str = "first") -> DataFrame:
+    """Each target cell takes the source cell containing its centre, for every band.
+
+    Each source cell lists the target centres it contains, tile by tile. Where
+    tiles overlap, the lowest tile wins ('first') or the larger value ('max').
+    """
+    meta = grids.where(F.col("layer") == layer).select("grid_id", "tile", "x0", "y0", "res")
+    placed = join_group_table(cells, meta, ["grid_id"]) \
+        .withColumn("_tx", F.explode(_centres_inside("ix", "x0", target.x0, target.res, target.nx))) \
+        .withColumn("_ty", F.explode(_centres_inside("iy", "y0", target.y0, target.res, target.ny)))
+    value = F.min_by("value", "tile") if combine == "first" else F.max("value")
+    return placed.groupBy(F.col("band").cast("long").alias("band"), F.col("_tx").alias("ix"), F.col("_ty").alias("iy")) \
+        .agg(value.alias("value"))
+
+
+def without_nodata(cells: DataFrame, grids: DataFrame, layer: str) -> DataFrame:
+    """The layer's cells whose value isn't their grid's nodata value."""
+    meta = grids.where(F.col("layer") == layer).select("grid_id", "nodata")
+    present = F.col("nodata").isNull() | (F.col("value") != F.col("nodata"))
+    return join_group_table(cells, meta, ["grid_id"]).where(present).drop("nodata")
 
 
 # ---------------------------------------------------------------- discs

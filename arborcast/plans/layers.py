@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborcast.config import BIO_COLUMNS, CLIMATE_LABELS, SOIL_LABELS, URBAN_LABELS, URBAN_WATER_CODES, \
     VALID_CLASS_CODES
-from arborcast.operators import raster, stats
+from arborcast.functions.geo import metres_per_degree_lat, metres_per_degree_lon
+from arborcast.operators import geo, raster, stats
 from arborcast.operators.enrich import LayerSpec, extract_covariates
 from arborcast.operators.raster import Grid
 from arborcast.plans.common import stage
-from arborcast.plans.spatial import aoi, cells_touching, located
+from arborcast.plans.spatial import aoi, located
 from arborcast.plans.training import trees
-from arborcast.session import materialize, work_dir
+from arborcast.session import join_group_table, materialize, work_dir
 from arborcast.sources import load_raster_cells, load_raster_grids
 from arborcast.sources.tables import write_raster, write_table
 
@@ -44,10 +46,13 @@ def grids(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_raster_grids(spark, data_dir)
 
 
-def aoi_box(spark: SparkSession, data_dir: str) -> tuple[float, float, float, float]:
-    """Extent of the area of interest (xmin, xmax, ymin, ymax)."""
-    r = aoi(spark, data_dir).agg(F.min("xmin"), F.max("xmax"), F.min("ymin"), F.max("ymax")).first()
-    return float(r[0]), float(r[1]), float(r[2]), float(r[3])
+def aoi_box(spark: SparkSession, data_dir: str, margin_m: float = 0.0) -> tuple[float, float, float, float]:
+    """Extent of the area of interest (xmin, xmax, ymin, ymax), widened by ``margin_m`` metres on every side."""
+    extent = aoi(spark, data_dir).agg(F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
+                                      F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax"))
+    middle = (F.col("ymin") + F.col("ymax")) / 2
+    dx, dy = margin_m / metres_per_degree_lon(middle), margin_m / metres_per_degree_lat(middle)
+    return tuple(extent.select(F.col("xmin") - dx, F.col("xmax") + dx, F.col("ymin") - dy, F.col("ymax") + dy).first())
 
 
 def aoi_template(spark: SparkSession, data_dir: str, res: float) -> Grid:
@@ -67,19 +72,15 @@ def crop_cells(spark: SparkSession, data_dir: str, layer: str = "clim_hist",
     return raster.crop(cells(spark, data_dir), grids(spark, data_dir), layer, box or aoi_box(spark, data_dir))
 
 
-def masked(cells_df: DataFrame, grids_df: DataFrame, shapes: DataFrame, layer: str) -> DataFrame:
-    """Cells of every tile of ``layer`` whose centre lies in a shape or that a shape edge meets."""
-    kept = None
-    for tile in raster.tiles_of(grids_df, layer):
-        grid = {"x0": tile["x0"], "y0": tile["y0"], "res": tile["res"], "nx": tile["nx"], "ny": tile["ny"]}
-        tile_cells = cells_df.where(F.col("grid_id") == tile["grid_id"])
-        centres = tile_cells.select("ix", "iy").distinct() \
-            .withColumn("cx", F.lit(float(tile["x0"])) + (F.col("ix") + 0.5) * float(tile["res"])) \
-            .withColumn("cy", F.lit(float(tile["y0"])) + (F.col("iy") + 0.5) * float(tile["res"]))
-        keys = cells_touching(shapes, centres, grid).select("ix", "iy").distinct()
-        part = tile_cells.join(keys, ["ix", "iy"], "left_semi")
-        kept = part if kept is None else kept.unionByName(part)
-    return kept
+def masked(cells_df: DataFrame, grids_df: DataFrame, shapes: DataFrame, layer: str, margin_m: float = 0.0) -> DataFrame:
+    """Cells of every tile of ``layer`` that a shape touches or comes within ``margin_m`` metres of."""
+    meta = grids_df.where(F.col("layer") == layer).select("grid_id", "x0", "y0", "res")
+    places = join_group_table(cells_df.select("grid_id", "ix", "iy").distinct(), meta, ["grid_id"]).select(
+        "grid_id", "ix", "iy", "res", (F.col("x0") + F.col("ix") * F.col("res")).alias("left"),
+        (F.col("y0") + F.col("iy") * F.col("res")).alias("bottom"))
+    max_res = meta.agg(F.max("res")).first()[0]
+    near = geo.cells_near(places, shapes.select("area_id", "rings"), margin_m, max_res)
+    return cells_df.join(near, ["grid_id", "ix", "iy"], "left_semi")
 
 
 def mask_cells(spark: SparkSession, data_dir: str, layer: str = "clim_hist") -> DataFrame:
@@ -121,7 +122,8 @@ def resample_nearest(spark: SparkSession, data_dir: str, layer: str = "clim_clas
                      target: Grid | None = None) -> DataFrame:
     """A class layer regridded by nearest cell (default target: AOI at 0.002245 deg)."""
     tgt = target or aoi_template(spark, data_dir, 0.002245)
-    return raster.resample_nearest(spark, cells(spark, data_dir), grids(spark, data_dir), layer, tgt)
+    source = cells(spark, data_dir).where(F.col("band") == 1)
+    return raster.resample_nearest(source, grids(spark, data_dir), layer, tgt).select("ix", "iy", "value")
 
 
 def grid_by_id(grids_df: DataFrame, grid_id: int | None) -> Grid:
@@ -275,49 +277,45 @@ class PrepSpec:
     """How one raw layer is brought onto its template grid over the area of interest."""
 
     layer: str
-    res: float  # template resolution, degrees
-    method: str  # bilinear or nearest
-    combine: str = "first"  # tile combination before resampling: first (lowest tile) or max
+    res: float | None  # template resolution in degrees; None keeps the layer's own grid
+    method: str = "nearest"  # bilinear or nearest
+    margin_m: float = 1000.0  # cells this far from the area are kept, so discs round trees at its edge stay whole
+    combine: str = "first"  # value of overlapping tiles: first (lowest tile) or max
     zero_missing: bool = False  # value 0 is a sentinel for no data
     absent_range: tuple[float, float] | None = None  # values in this closed range are implausible
 
 
-# Template resolutions and resampling methods of the raw layers.
+# Template resolutions, resampling methods and margins of the raw layers.
 PREP_SPECS = [
-    PrepSpec("clim_hist", 0.008333333, "bilinear"),
-    PrepSpec("clim_class", 0.008333333, "nearest", zero_missing=True),
+    PrepSpec("clim_hist", 0.008333333, "bilinear", margin_m=11000.0),
+    PrepSpec("clim_fut", None, margin_m=0.0),
+    PrepSpec("clim_class", 0.008333333, zero_missing=True),
     PrepSpec("population", 0.002245, "bilinear"),
-    PrepSpec("urban_zone", 0.0008983, "nearest", combine="max"),
-    PrepSpec("soil_texture", 0.002245, "nearest", zero_missing=True),
+    PrepSpec("urban_zone", 0.0008983, combine="max"),
+    PrepSpec("soil_texture", 0.002245, zero_missing=True),
     PrepSpec("soil_compaction", 0.002245, "bilinear", absent_range=(0.0, 70.0)),
 ]
 
 
 def prepare_layer(spark: SparkSession, cells_df: DataFrame, grids_df: DataFrame, shapes: DataFrame,
                   box: tuple[float, float, float, float], spec: PrepSpec) -> tuple[DataFrame, Grid]:
-    """One layer combined, cropped, resampled onto its template grid, masked and reclassified.
+    """One layer cut to ``box`` and to the shapes with their margin, regridded and reclassified.
 
-    Tiles are combined on their common grid first (lowest tile or larger
-    code), the source is cropped to the box padded by one source cell so
-    bilinear neighbours at the edge survive, every band is resampled in one
-    join, template cells not touched by a shape are dropped, and sentinel or
-    implausible values are removed after resampling.
+    The template grid starts at the south-west corner of ``box``.
     """
-    merged, src = raster.layer_cells(cells_df, grids_df, spec.layer, spec.combine)
+    present = raster.without_nodata(cells_df, grids_df, spec.layer)
+    kept = materialize(masked(raster.crop(present, grids_df, spec.layer, box), grids_df, shapes, spec.layer, spec.margin_m))
     xmin, xmax, ymin, ymax = box
-    pad = src.res
-    i0, i1 = int((xmin - pad - src.x0) // src.res), int((xmax + pad - src.x0) // src.res) + 1
-    j0, j1 = int((ymin - pad - src.y0) // src.res), int((ymax + pad - src.y0) // src.res) + 1
-    cropped = merged.where(F.col("ix").between(i0, i1) & F.col("iy").between(j0, j1))
-    target = Grid(xmin, ymin, spec.res, int(round((xmax - xmin) / spec.res)), int(round((ymax - ymin) / spec.res)))
-    if spec.method == "bilinear":
-        out = raster.resample_bilinear(spark, cropped, src, target)
+    if spec.res is None:
+        target = raster.common_grid(raster.tiles_of(grids_df, spec.layer))
+        out = kept
     else:
-        out = raster.resample_nearest_grid(spark, cropped, src, target)
-    centres = raster.grid_cells(spark, target)
-    meta = {"x0": target.x0, "y0": target.y0, "res": target.res, "nx": target.nx, "ny": target.ny}
-    touched = cells_touching(shapes, centres, meta).select("ix", "iy").distinct()
-    out = out.join(touched, ["ix", "iy"], "left_semi")
+        target = Grid(xmin, ymin, spec.res, int(round((xmax - xmin) / spec.res)), int(round((ymax - ymin) / spec.res)))
+        if spec.method == "bilinear":
+            source, grid = raster.merge_tiles(kept, grids_df, spec.layer)
+            out = raster.resample_bilinear(spark, source, grid, target)
+        else:
+            out = raster.resample_nearest(kept, grids_df, spec.layer, target, spec.combine)
     v = F.col("value")
     if spec.zero_missing:
         out = out.where(v != 0)
@@ -329,23 +327,18 @@ def prepare_layer(spark: SparkSession, cells_df: DataFrame, grids_df: DataFrame,
 def prepared_layers(spark: SparkSession, data_dir: str, specs: list[PrepSpec] = PREP_SPECS) -> tuple[DataFrame,
                                                                                                      DataFrame]:
     """All layers on their template grids: the cell table and the grid table."""
-    shapes = aoi(spark, data_dir)
-    box = aoi_box(spark, data_dir)
     parts, metas = [], []
     for spec in specs:
-        out, grid = prepare_layer(spark, cells(spark, data_dir), grids(spark, data_dir), shapes, box, spec)
+        out, grid = prepare_layer(spark, cells(spark, data_dir), grids(spark, data_dir), aoi(spark, data_dir),
+                                  aoi_box(spark, data_dir, spec.margin_m), spec)
         parts.append(out)
-        metas.append((spec.layer, grid.x0, grid.y0, grid.res, grid.nx, grid.ny, spec.method))
-    cells_out = parts[0]
-    for p in parts[1:]:
-        cells_out = cells_out.unionByName(p)
-    grid_table = spark.createDataFrame(metas, "layer string, x0 double, y0 double, res double, nx int, ny int, "
-                                              "method string")
-    return cells_out, grid_table
+        metas.append((spec.layer, grid.x0, grid.y0, grid.res, grid.nx, grid.ny))
+    grid_table = spark.createDataFrame(metas, "layer string, x0 double, y0 double, res double, nx int, ny int")
+    return reduce(DataFrame.unionByName, parts), grid_table
 
 
 def prepare_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every raw layer cropped, masked, resampled and reclassified onto its template grid; written per layer."""
+    """Every raw layer cut to the area of interest with its margin and put on its template grid; written per layer."""
     path = out_dir or work_dir(spark, "layers")
     cells_out, grid_table = prepared_layers(spark, data_dir)
     write_raster(cells_out, grid_table, path, ["layer"])

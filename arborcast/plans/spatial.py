@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arborcast.config import DEFAULT_AOI_BOX, DEFAULT_AOI_COUNTRY, MAP_RES
 from arborcast.operators import clean, geo
+from arborcast.operators.raster import Grid, grid_cells
 from arborcast.plans.common import stage
 from arborcast.plans.training import trees
 from arborcast.session import join_group_table, materialize, work_dir
@@ -120,10 +121,7 @@ def map_grid(spark: SparkSession, data_dir: str, res: float = MAP_RES) -> DataFr
         extent = shapes.agg(F.min("xmin").alias("xmin"), F.max("xmax").alias("xmax"),
                             F.min("ymin").alias("ymin"), F.max("ymax").alias("ymax")).first()
         grid = grid_metadata(extent, res)
-        ext_df = spark.createDataFrame([(grid["x0"], grid["x0"] + grid["nx"] * res, grid["y0"],
-                                         grid["y0"] + grid["ny"] * res)], "xmin double, xmax double, ymin double, ymax double")
-        cells = geo.make_grid_cells(ext_df.withColumn("xmax", F.lit(extent["xmax"]))
-                                    .withColumn("ymax", F.lit(extent["ymax"])), res)
+        cells = grid_cells(spark, Grid(**grid))
         touch = cells_touching(shapes, cells, grid).groupBy("ix", "iy").agg(F.min("area_id").alias("area_id"))
         tagged = touch.join(shapes.select("area_id", "name_1"), "area_id")
         return materialize(cells.select("ix", "iy", "cx", "cy").join(tagged, ["ix", "iy"])
