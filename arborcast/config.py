@@ -4,28 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Standard bioclimatic variable order: band k of a climate stack is bio_k.
-BIOCLIM_NAMES = [
-    "annual mean temperature",
-    "mean diurnal range",
-    "isothermality",
-    "temperature seasonality",
-    "max temperature of warmest month",
-    "min temperature of coldest month",
-    "temperature annual range",
-    "mean temperature of wettest quarter",
-    "mean temperature of driest quarter",
-    "mean temperature of warmest quarter",
-    "mean temperature of coldest quarter",
-    "annual precipitation",
-    "precipitation of wettest month",
-    "precipitation of driest month",
-    "precipitation seasonality",
-    "precipitation of wettest quarter",
-    "precipitation of driest quarter",
-    "precipitation of warmest quarter",
-    "precipitation of coldest quarter",
-]
+# Band k of a climate stack is bio_k, in the standard order of the bioclimatic variables.
 BIO_COLUMNS = [f"bio_{k}" for k in range(1, 20)]
 
 # Class codes and their labels (any other code has no label).

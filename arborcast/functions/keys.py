@@ -1,4 +1,4 @@
-"""Keys: reproducible sampling hashes, tree ids and text labels."""
+"""Keys: reproducible sampling hashes and tree ids."""
 
 from __future__ import annotations
 
@@ -17,15 +17,3 @@ def tree_key(site_type: Column | str, site_no: Column | str) -> Column:
     st = F.col(site_type) if isinstance(site_type, str) else site_type
     sn = F.col(site_no) if isinstance(site_no, str) else site_no
     return F.concat(st, sn.cast("string"))
-
-
-def make_key(*cols: Column | str) -> Column:
-    """Concatenate values into one label, writing null as 'NA'."""
-    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit("NA")) for c in cols]
-    return F.concat(*parts)
-
-
-def ceil_bin(col: Column | str, width: float) -> Column:
-    """Upper edge of the ``width``-wide bin holding the value (0 stays 0)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (F.ceil(c / width) * width).cast("long")

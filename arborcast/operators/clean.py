@@ -44,7 +44,8 @@ def flag_coord_duplicates(df: DataFrame, x: str = "x", y: str = "y", order: str
 
 def dedupe_coords(df: DataFrame, x: str = "x", y: str = "y", order: str = "record_id") -> DataFrame:
     """Keep the first row of each coordinate pair (nulls compare equal)."""
-    return flag_coord_duplicates(df, x, y, order).where(~F.col("duplicated")).drop("duplicated", "group_size")
+    first = df.groupBy(x, y).agg(F.min_by(F.struct(*df.columns), order).alias("_row"))
+    return first.select("_row.*")
 
 
 def filter_plausible(df: DataFrame, rules: CleaningRules = RULES, dbh: str = "dbh_cm",
