@@ -28,7 +28,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 def read_keyed(spark: SparkSession, glob: str, key_regex: str, key_col: str = "key") -> DataFrame:
     """Stack many per-group CSV files, taking each row's group from its file name."""
     df = read_csv_table(spark, glob)
-    name = F.url_decode(F.col("_metadata.file_name"))
+    # File names come percent-encoded, but with a plain plus sign, which decoding would turn into a space.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return df.withColumn(key_col, F.regexp_extract(name, key_regex, 1))
 
 
