@@ -1,9 +1,9 @@
 """Find passages of benchmark items in training documents.
 
-Word sequences of the items that are rare in the corpus seed the search. Where
-a document holds a seed, the item is aligned with the words around it by the
-Smith-Waterman method, so copies with changed, added or left-out words are
-found as well as exact ones. Letter case makes no difference.
+Every short word sequence of an item seeds the search. Where a document holds
+a seed and the words around it have enough in common with the item, the two
+are aligned by the Smith-Waterman method, so copies with changed, added or
+left-out words are found as well as exact ones. Letter case makes no difference.
 """
 
 from __future__ import annotations
@@ -27,14 +27,12 @@ from arborcast.sources.tables import read_table
 class AlignmentRules:
     """Scores of the alignment and what counts as a passage.
 
-    The best alignment's score is divided by the score of the whole item. Of
-    neighbouring seeds in an item the rarer ones are used, one out of every
-    ``seed_stretch``. Items with fewer than ``min_words`` words are too short
-    to tell and passed over.
+    The best alignment's score is divided by the score of the whole item. A
+    passage shares ``seed_words`` words in a row with its item. Items with
+    fewer than ``min_words`` words are too short to tell and passed over.
     """
 
     seed_words: int = 3
-    seed_stretch: int = 2
     match: int = 2
     mismatch: int = -1
     gap: int = -1
@@ -63,13 +61,11 @@ class ItemBlock:
                 self.ids.append(item)
                 self.words.append(words[a:b])
         none = np.empty(0, np.int64)
-        self._keep(np.concatenate(seeds or [none.astype(np.uint64)]), np.concatenate(items or [none]), np.concatenate(places or [none]))
-
-    def _keep(self, seeds: np.ndarray, items: np.ndarray, places: np.ndarray) -> None:
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.items, self.places = seeds[order], items[order], places[order]
-        self.distinct, self.first = np.unique(self.seeds, return_index=True)
-        self.last = np.append(self.first[1:], len(self.seeds))
+        every = np.concatenate(seeds or [none.astype(np.uint64)])
+        order = np.argsort(every, kind="stable")
+        self.items, self.places = np.concatenate(items or [none])[order], np.concatenate(places or [none])[order]
+        self.distinct, self.first = np.unique(every[order], return_index=True)
+        self.last = np.append(self.first[1:], len(every))
 
     def hits(self, sequences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places in ``sequences`` that hold a seed, and which of the distinct seeds it is."""
@@ -79,16 +75,6 @@ class ItemBlock:
         at = np.flatnonzero(self.distinct[near] == sequences)
         return at, near[at]
 
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Keep the rarest seed of every stretch of an item, by the documents that hold each distinct seed."""
-        often = frequency[np.searchsorted(self.distinct, self.seeds)]
-        stretch = self.places // self.rules.seed_stretch
-        order = np.lexsort((self.places, often, stretch, self.items))
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(self.items[order]) != 0) | (np.diff(stretch[order]) != 0)
-        kept = order[new]
-        self._keep(self.seeds[kept], self.items[kept], self.places[kept])
-
     def passages(self, words: np.ndarray, at: np.ndarray, seed: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """(item, score, first word, end word) of the best passage of every item that a document holds."""
         count = self.last[seed] - self.first[seed]
@@ -100,10 +86,11 @@ class ItemBlock:
         for k in order:
             i, start = int(item[k]), int(begin[k])
             own = self.words[i]
-            slack = len(own) // 2 + 2
-            if i == searched[0] and start + len(own) <= searched[1]:
+            # No passage that scores enough has more words added than this.
+            slack = int(self.rules.match * len(own) * (1 - self.rules.min_score) / -self.rules.gap) + 1 if self.rules.gap else len(words)
+            if i == searched[0] and start + len(own) + slack <= searched[1]:
                 continue
-            low, high = max(start - slack, 0), min(start + 2 * len(own) + slack, len(words))
+            low, high = max(start - slack, 0), start + 2 * len(own) + slack
             searched = (i, high)
             part = words[low:high]
             if np.isin(own, part).mean() >= self.rules.min_score:
@@ -165,27 +152,10 @@ def _search(texts: DataFrame, block: ItemBlock, schema: str) -> DataFrame:
     width = block.rules.seed_words
     every = context.broadcast(block)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(every.value.distinct), np.int64)
-        for batch in batches:
-            words, starts = hash_words(batch.column(1))
-            at, seed = every.value.hits(hash_sequences(words, width))
-            text = np.searchsorted(starts, at, "right")
-            pairs = np.unique(text * len(held) + seed) if len(at) else seed
-            held += np.bincount(pairs % max(len(held), 1), minlength=len(held))
-        some = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["seed", "texts"])
-
-    frequency = np.zeros(len(block.distinct), np.int64)
-    for row in texts.mapInArrow(count, "seed long, texts long").groupBy("seed").agg(F.sum("texts")).collect():
-        frequency[row[0]] = row[1]
-    block.keep_rare(frequency)
-    rare = context.broadcast(block)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, starts = hash_words(batch.column(1))
-            at, seed = rare.value.hits(hash_sequences(words, width))
+            at, seed = every.value.hits(hash_sequences(words, width))
             inside = np.searchsorted(starts, at, "right") - 1
             whole = at + width <= starts[inside + 1]
             at, seed, inside = at[whole], seed[whole], inside[whole]
@@ -195,7 +165,7 @@ def _search(texts: DataFrame, block: ItemBlock, schema: str) -> DataFrame:
                 text = int(inside[a])
                 own = words[starts[text]:starts[text + 1]]
                 key = batch.column(0)[text].as_py()
-                found += [(key, *p) for p in rare.value.passages(own, at[a:b] - starts[text], seed[a:b])]
+                found += [(key, *p) for p in every.value.passages(own, at[a:b] - starts[text], seed[a:b])]
             columns = list(zip(*found)) or [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
