@@ -23,22 +23,28 @@ class QualityRules:
     """Limits of the rules.
 
     A line is furniture when more than ``max_documents`` distinct documents of
-    its host hold it. Copies of a document count once: two documents that also
-    share their longest other line are taken as copies, and a line whose
-    documents are mostly copies (fewer than ``min_distinct_share`` of them
-    distinct) is no furniture. A document is depleted when less than
+    its host hold it. Copies of a document count once: two documents are taken
+    as copies when the ``copy_windows`` three-word windows with the smallest
+    hashes are the same in both, which is likely only where nearly all of their
+    text agrees. A line whose documents are mostly copies (fewer than
+    ``min_distinct_share`` of them distinct) is no furniture. A document is depleted when less than
     ``min_left_share`` of the words in its distinct lines is left.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_documents: int = 20
+    copy_windows: int = 12
     min_distinct_share: float = 0.5
     min_left_share: float = 0.3
 
 
-def repeated_window_words(word_array: Column) -> Column:
-    """How many words lie in a three-word window that the text has twice or more."""
+def window_profile(word_array: Column, copy_windows: int) -> Column:
+    """What a text's three-word windows tell, as a struct.
+
+    ``repeated`` is how many words lie in a window that the text has twice or
+    more, ``print`` a hash of its ``copy_windows`` smallest window hashes.
+    """
     def windows(hashes: Column) -> Column:
         return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(hashes) - 3), lambda i: F.struct(
             F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("h"), i.alias("i"))))
@@ -52,16 +58,19 @@ def repeated_window_words(word_array: Column) -> Column:
         return F.struct((acc["n"] + i + 3 - F.greatest(acc["end"], i)).alias("n"), (i + 3).alias("end"))
 
     nothing = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
-    repeated = let(let(F.transform(word_array, lambda w: F.xxhash64(w)), windows), starts)
-    return F.when(F.size(word_array) < 4, F.lit(0)).otherwise(
-        F.aggregate(repeated, nothing, extend, lambda acc: acc["n"]))
+    def profile(ordered: Column) -> Column:
+        return F.struct(F.aggregate(let(ordered, starts), nothing, extend, lambda acc: acc["n"]).alias("repeated"),
+                        F.xxhash64(F.transform(F.slice(ordered, 1, copy_windows), lambda w: w["h"])).alias("print"))
+
+    return F.when(F.size(word_array) < 4, F.struct(F.lit(0).alias("repeated"), F.xxhash64(word_array).alias("print"))).otherwise(
+        let(let(F.transform(word_array, lambda w: F.xxhash64(w)), windows), profile))
 
 
-def text_profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+def text_profile(docs: DataFrame, id_col: str, text_col: str, host_col: str, copy_windows: int) -> DataFrame:
     """One row per document with its word and line counts and its distinct normalised lines.
 
     A null text counts as empty. ``lines`` holds, per distinct line, its hash
-    within the host, its words and the hash of the longest other line.
+    within the host and its words; ``print`` is the same for copies.
     """
     text = text_or_empty(text_col)
     base = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), text.alias("t"))
@@ -74,16 +83,15 @@ def text_profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) ->
     hashed = split.select(
         "id", "host", F.size("w").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("w")).cast("long").alias("n_repeat_words"),
-        F.sort_array(F.array_distinct(F.transform("l", lambda s: F.struct(
-            F.regexp_count(s, F.lit(WORD)).alias("n"), F.xxhash64(normal(s)).alias("h")))), asc=False).alias("l"))
-    first, second = F.get("l", 0)["h"], F.get("l", 1)["h"]
+        window_profile(F.col("w"), copy_windows).alias("windows"),
+        F.array_distinct(F.transform("l", lambda s: F.struct(
+            F.regexp_count(s, F.lit(WORD)).alias("n"), F.xxhash64(normal(s)).alias("h")))).alias("l"))
     return hashed.select(
-        "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        F.col("windows.repeated").cast("long").alias("n_repeat_words"), F.col("windows.print").alias("print"),
         F.aggregate("l", F.lit(0).cast("long"), lambda a, s: a + s["n"]).alias("line_words"),
         F.transform("l", lambda s: F.struct(
-            F.xxhash64("host", F.col("host").isNull(), s["h"]).alias("line"), s["n"].alias("n"),
-            F.coalesce(F.when(s["h"] == first, second).otherwise(first), F.lit(0)).alias("other"))).alias("lines"))
+            F.xxhash64("host", F.col("host").isNull(), s["h"]).alias("line"), s["n"].alias("n"))).alias("lines"))
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
@@ -95,15 +103,15 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     furniture lines of all of them. An empty table gives an empty result.
     """
     path = f"{work_dir(docs.sparkSession, 'quality')}/profile"
-    text_profile(docs, id_col, text_col, host_col).write.parquet(path)
+    text_profile(docs, id_col, text_col, host_col, rules.copy_windows).write.parquet(path)
     profile = docs.sparkSession.read.parquet(path)
-    lines = profile.select("id", F.explode("lines").alias("s")).select("id", "s.*")
-    distinct = lines.groupBy("line", "other").agg(F.count(F.lit(1)).alias("rows"))
+    lines = profile.select("id", "print", F.explode("lines").alias("s")).select("id", "print", "s.*")
+    distinct = lines.groupBy("line", "print").agg(F.count(F.lit(1)).alias("rows"))
     furniture = (distinct.groupBy("line").agg(F.count(F.lit(1)).alias("distinct"), F.sum("rows").alias("rows"))
                  .filter((F.col("distinct") > rules.max_documents)
                          & (F.col("distinct") >= rules.min_distinct_share * F.col("rows"))).select("line"))
     removed = lines.join(furniture, "line").groupBy("id").agg(F.sum("n").alias("removed"))
-    judged = profile.drop("lines").join(removed.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
+    judged = profile.drop("lines", "print").join(removed.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     left = F.col("line_words") - F.coalesce("removed", F.lit(0))
