@@ -3,7 +3,8 @@
 Menus, notices and other page furniture come back word for word in many
 documents of a host. Lines are normalised and hashed, the distinct documents
 that hold each are counted per host, and lines above the limit are taken as
-furniture. A document that consists mostly of such lines is rejected.
+furniture. They are taken out of the texts, and a document that consists mostly
+of such lines is rejected.
 """
 
 from __future__ import annotations
@@ -66,66 +67,88 @@ def window_profile(word_array: Column, copy_windows: int) -> Column:
         let(let(F.transform(word_array, lambda w: F.xxhash64(w)), windows), profile))
 
 
-def text_profile(docs: DataFrame, id_col: str, text_col: str, host_col: str, copy_windows: int) -> DataFrame:
+def normal_line(line: Column) -> Column:
+    """A hash of the line that letter case, digits and the width of gaps don't change."""
+    return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), GAP, " "), "[0-9]", "0")))
+
+
+def text_profile(docs: DataFrame, text_col: str, host_col: str, copy_windows: int) -> DataFrame:
     """One row per document with its word and line counts and its distinct normalised lines.
 
+    ``given`` holds the document's own columns and ``row`` a number of its own.
     A null text counts as empty. ``lines`` holds, per distinct line, its hash
-    within the host and its words; ``print`` is the same for copies.
+    within the host and by itself and its words; ``print`` is the same for copies.
     """
     text = text_or_empty(text_col)
-    base = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), text.alias("t"))
+    base = docs.select(F.struct(*docs.columns).alias("given"), F.col(host_col).cast("string").alias("host"), text.alias("t"))
     split = base.select(
-        "id", "host", words(F.col("t")).alias("w"),
+        "given", "host", words(F.col("t")).alias("w"),
         F.length(F.translate("t", WHITE_SPACE, "")).cast("long").alias("word_chars"),
         (F.length("t") - F.length(F.translate("t", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
         F.filter(F.split("t", "\n", -1), lambda s: F.btrim(s, F.lit(WHITE_SPACE)) != "").alias("l"))
-    normal = lambda s: F.lower(F.regexp_replace(F.regexp_replace(F.btrim(s, F.lit(WHITE_SPACE)), GAP, " "), "[0-9]", "0"))
     hashed = split.select(
-        "id", "host", F.size("w").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        "given", "host", F.size("w").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
         window_profile(F.col("w"), copy_windows).alias("windows"),
         F.array_distinct(F.transform("l", lambda s: F.struct(
-            F.regexp_count(s, F.lit(WORD)).alias("n"), F.xxhash64(normal(s)).alias("h")))).alias("l"))
+            F.regexp_count(s, F.lit(WORD)).alias("n"), normal_line(s).alias("h")))).alias("l"))
     return hashed.select(
-        "id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        "given", F.monotonically_increasing_id().alias("row"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.col("windows.repeated").cast("long").alias("n_repeat_words"), F.col("windows.print").alias("print"),
         F.aggregate("l", F.lit(0).cast("long"), lambda a, s: a + s["n"]).alias("line_words"),
         F.transform("l", lambda s: F.struct(
-            F.xxhash64("host", F.col("host").isNull(), s["h"]).alias("line"), s["n"].alias("n"))).alias("lines"))
+            F.xxhash64("host", F.col("host").isNull(), s["h"]).alias("line"), s["h"].alias("h"), s["n"].alias("n"))).alias("lines"))
 
 
-def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per document with its counts, ``base_failed`` and the verdict ``kept``.
-
-    Documents without a host count as one host's. An empty or null text has no
-    words and fails the base rule. Rows that repeat an id are judged on the
-    furniture lines of all of them. An empty table gives an empty result.
-    """
+def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
+    """Each document's columns as ``given``, its counts and verdict, and its text without furniture lines as ``clean``."""
     path = f"{work_dir(docs.sparkSession, 'quality')}/profile"
-    text_profile(docs, id_col, text_col, host_col, rules.copy_windows).write.parquet(path)
+    text_profile(docs, text_col, host_col, rules.copy_windows).write.parquet(path)
     profile = docs.sparkSession.read.parquet(path)
-    lines = profile.select("id", "print", F.explode("lines").alias("s")).select("id", "print", "s.*")
+    lines = profile.select("row", "print", F.explode("lines").alias("s")).select("row", "print", "s.*")
     distinct = lines.groupBy("line", "print").agg(F.count(F.lit(1)).alias("rows"))
     furniture = (distinct.groupBy("line").agg(F.count(F.lit(1)).alias("distinct"), F.sum("rows").alias("rows"))
                  .filter((F.col("distinct") > rules.max_documents)
                          & (F.col("distinct") >= rules.min_distinct_share * F.col("rows"))).select("line"))
-    removed = lines.join(furniture, "line").groupBy("id").agg(F.sum("n").alias("removed"))
-    judged = profile.drop("lines", "print").join(removed.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left")
+    removed = lines.join(furniture, "line").groupBy("row").agg(F.sum("n").alias("removed"), F.collect_set("h").alias("furniture"))
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     left = F.col("line_words") - F.coalesce("removed", F.lit(0))
-    return judged.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    text = F.col("given")[text_col]
+    clean = F.array_join(F.filter(F.split(text, "\n", -1), lambda s: ~F.array_contains("furniture", normal_line(s))), "\n")
+    return profile.drop("lines", "print").join(removed, "row", "left").select(
+        "given", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (left >= rules.min_left_share * F.col("line_words"))).alias("kept"),
-        F.coalesce("removed", F.lit(0)).alias("furniture_words"))
+        F.coalesce("removed", F.lit(0)).alias("furniture_words"),
+        F.when(F.col("furniture").isNull(), text).otherwise(clean).alias("clean"))
+
 
+def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                    rules: QualityRules = QualityRules()) -> DataFrame:
+    """One row per document with its counts, ``base_failed``, the verdict ``kept`` and its text without furniture lines.
+
+    The counts are those of the text as given; ``n_chars`` is the length of the
+    text returned. Documents without a host count as one host's. An empty or
+    null text has no words and fails the base rule. Rows that repeat an id are
+    judged each by itself. An empty table gives an empty result.
+    """
+    judged = _judged(docs.select(*dict.fromkeys([id_col, text_col, host_col])), text_col, host_col, rules)
+    return judged.select(F.col("given")[id_col].alias(id_col), *judged.columns[1:-1], F.col("clean").alias(text_col),
+                         F.length("clean").cast("long").alias("n_chars"))
 
-def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+
+def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", chars_col: str = "n_chars",
                         rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that pass every rule, with all their columns."""
-    kept = judge_documents(docs, id_col, text_col, host_col, rules).filter("kept").select(F.col(id_col).alias("_kept_id"))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+    """The documents that pass every rule, with all their columns and without their furniture lines.
+
+    Where there is a column ``chars_col``, it gets the new length of a text that lost lines.
+    """
+    new = {text_col: F.col("clean")}
+    if chars_col in docs.columns:
+        new[chars_col] = F.when(F.col("furniture_words") > 0, F.length("clean").cast(docs.schema[chars_col].dataType)).otherwise(
+            F.col("given")[chars_col])
+    return _judged(docs, text_col, host_col, rules).filter("kept").select(
+        *[new.get(c, F.col("given")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
