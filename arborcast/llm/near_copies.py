@@ -71,11 +71,11 @@ def signatures(sets: list[np.ndarray], coordinates: int = BANDS * ROWS) -> np.nd
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, n, print_1, print_2, bits_0, bits_1, bands)."""
+    """(id, given, text) to (id, given, n, print_1, print_2, bits_0, bits_1, bands)."""
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             part = batch.slice(at, 1000)
-            sets = shingle_sets(part.column(1), SHINGLE_WORDS)
+            sets = shingle_sets(part.column(2), SHINGLE_WORDS)
             n = np.array([len(s) for s in sets], np.int64)
             prints = np.frombuffer(b"".join(hashlib.blake2b(s, digest_size=16).digest() for s in sets), np.int64)
             full = np.flatnonzero(n)
@@ -89,9 +89,9 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bands = keys.view(np.int64)
             ends = np.concatenate(([0], np.cumsum((n > 0) * BANDS))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(n), pa.array(prints[::2]), pa.array(prints[1::2]), pa.array(bits[:, 0]),
+                [part.column(0), part.column(1), pa.array(n), pa.array(prints[::2]), pa.array(prints[1::2]), pa.array(bits[:, 0]),
                  pa.array(bits[:, 1]), pa.ListArray.from_arrays(ends, pa.array(bands.ravel()))],
-                ["id", "n", "print_1", "print_2", "bits_0", "bits_1", "bands"])
+                ["id", "given", "n", "print_1", "print_2", "bits_0", "bits_1", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,36 +129,48 @@ def _alike(a: str, b: str, words: int, most: int) -> Column:
     return sum(apart[1:], apart[0]) <= most
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, written out with a number of its own for every row in ``_row``."""
+    path = f"{work_dir(docs.sparkSession, 'near-copies')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its shingles, its group's smallest id, and whether it is that document.
+    """One row per document: its shingles, its group's smallest id, and whether it is the one to keep.
 
     Groups are the connected components of the links between documents whose
     shingle sets overlap by 75 % or more. A document without words (or with a
     null text) is linked with nothing and is its own group. Ids should be
-    whole numbers; rows that repeat an id with another text count as linked.
-    Documents with a null id are left out. An empty table gives an empty
-    result.
+    whole numbers. Rows that repeat an id or have none are grouped by their
+    texts like all others; of each group one row is kept, the first one with
+    the smallest id. A group without any id has a null one. An empty table
+    gives an empty result.
     """
+    return _groups(_numbered(docs.select(id_col, text_col)), id_col, text_col).drop("_row")
+
+
+def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The groups of numbered documents, with each row's number."""
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-copies")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    texts = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
+    texts = docs.select(F.col("_row").alias("id"), F.col(id_col).cast("long").alias("given"), text_or_empty(text_col).alias("text"))
     described = stored(texts.mapInArrow(
-        _describe, "id long, n long, print_1 long, print_2 long, bits_0 long, bits_1 long, bands array<long>"), "described")
+        _describe, "id long, given long, n long, print_1 long, print_2 long, bits_0 long, bits_1 long, bands array<long>"), "described")
     prints = ["n", "print_1", "print_2"]
     classes = described.filter("n > 0").groupBy(*prints).agg(F.min("id").alias("first"))
-    firsts = described.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    firsts = described.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
     banded = firsts.select("id", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     members = stored(banded.join(buckets, "band").select("band", "id", "hub"), "members")
     ids = members.select("id").distinct()
-    marks = stored(described.select("id", "bits_0", "bits_1").join(ids, "id", "left_semi").dropDuplicates(["id"]), "marks")
-    sets = stored(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles binary"), "sets")
+    marks = stored(described.select("id", "bits_0", "bits_1").join(ids, "id", "left_semi"), "marks")
+    sets = stored(texts.select("id", "text").join(ids, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -194,16 +206,20 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .union(wider.join(groups.select(F.col("id").alias("component")), "component", "left_anti")))
     named = classes.join(final.withColumnRenamed("id", "first"), "first", "left").select(
         *prints, F.coalesce("component", "first").alias("component"))
-    return (described.select("id", *prints).join(named, prints, "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_col) == F.col("component_id")))
+    labelled = stored(described.select("id", "given", *prints).join(named, prints, "left").select(
+        "id", "given", "n", F.coalesce("component", "id").alias("component")), "labelled")
+    order = F.struct(F.col("given").isNull().alias("without"), "given", "id")
+    chosen = stored(labelled.groupBy("component").agg(F.min(order).alias("chosen")), "chosen")
+    return labelled.join(chosen, "component").select(
+        F.col("id").alias("_row"), F.col("given").alias(id_col), F.col("n").alias("n_shingles"),
+        F.col("chosen.given").alias("component_id"), (F.col("id") == F.col("chosen.id")).alias("kept"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near copies and the first of each group, with all their columns."""
-    kept = near_copy_groups(docs, id_col, text_col).filter("kept").select(id_col)
-    return docs.join(kept, id_col, "left_semi").select(*docs.columns)
+    """The documents without near copies and one of each group, with all their columns."""
+    rows = _numbered(docs)
+    kept = _groups(rows, id_col, text_col).filter("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
