@@ -34,25 +34,39 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def matches(text: Column, pattern: str, context: int = 0) -> Column:
+def matches(text: Column, pattern: str, context: int = 0, shortest: int = 1) -> Column:
     """Every leftmost non-overlapping match of ``pattern`` as an array of spans.
 
     A span has its start and end in code points (end exclusive), its value and
-    up to ``context`` characters of the unmatched text on either side. The
-    pieces between the matches are what ``split`` leaves, so the lengths of
+    up to ``context`` characters of the text on either side, other matches
+    included; a match has at least ``shortest`` characters. The pieces between the matches are what ``split`` leaves, so the lengths of
     pieces and matches add up to the positions.
     """
     return let(F.split(text, pattern, -1), lambda gaps: let(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: _placed(gaps, hits, context)))
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hits: _placed(gaps, hits, context, -(-context // shortest))))
 
 
-def _placed(gaps: Column, hits: Column, context: int) -> Column:
-    """The matches with their positions, folded from the lengths of gaps and matches."""
+def _placed(gaps: Column, hits: Column, context: int, reach: int) -> Column:
+    """The matches with their positions, folded from the lengths of gaps and matches.
+
+    The context of a match lies in the gaps beside it and up to ``reach`` matches on.
+    """
+    def joined(pieces: list[Column]) -> Column:
+        return F.concat(*[F.coalesce(p, F.lit("")) for p in pieces])
+
+    def before(i: Column) -> Column:
+        pieces = [p for k in range(reach, 0, -1) for p in (F.right(F.get(gaps, i - k), F.lit(context)), F.get(hits, i - k))]
+        return F.right(joined([*pieces, F.right(F.get(gaps, i), F.lit(context))]), F.lit(context))
+
+    def after(i: Column) -> Column:
+        pieces = [p for k in range(1, reach + 1) for p in (F.get(hits, i + k), F.left(F.get(gaps, i + k + 1), F.lit(context)))]
+        return F.left(joined([F.left(F.get(gaps, i + 1), F.lit(context)), *pieces]), F.lit(context))
+
     def part(hit: Column, i: Column) -> Column:
         return F.struct(
             F.length(F.get(gaps, i)).cast("long").alias("gap"), F.length(hit).cast("long").alias("size"),
-            hit.alias("value"), (F.right(F.get(gaps, i), F.lit(context)) if context else F.lit("")).alias("before"),
-            (F.left(F.get(gaps, i + 1), F.lit(context)) if context else F.lit("")).alias("after"))
+            hit.alias("value"), (before(i) if context else F.lit("")).alias("before"),
+            (after(i) if context else F.lit("")).alias("after"))
 
     def step(acc: Column, part: Column) -> Column:
         start = acc["at"] + part["gap"]

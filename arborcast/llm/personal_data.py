@@ -29,6 +29,7 @@ PHONE_WORDS = r"(?i)\b(phone|tel|telephone|call|mobile|cell|fax)\b"
 KINDS = ("email", "ip", "card", "phone", "account", "identity", "local_phone")
 MIN_SCORE = 0.5
 CONTEXT = 40
+SHORTEST = 11  # characters of the shortest match that is judged by its context
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -79,11 +80,11 @@ def proposals(text: Column) -> dict[str, Column]:
             X.matches(text, CARD), lambda s: F.when(length(s).between(12, 19), passes_luhn(digits_of(s["value"]))).otherwise(False))),
         "phone": only(text.contains("+"), F.filter(X.matches(text, PHONE), lambda s: length(s).between(9, 15))),
         "account": only(text.rlike(r"[A-Z]{2}[0-9]{2}"), scored(F.filter(
-            X.matches(text, ACCOUNT, CONTEXT), lambda s: passes_mod97(s["value"])), 0.6, ACCOUNT_WORDS)),
+            X.matches(text, ACCOUNT, CONTEXT, SHORTEST), lambda s: passes_mod97(s["value"])), 0.6, ACCOUNT_WORDS)),
         "identity": only(text.rlike(r"[0-9]-[0-9]{2}-[0-9]{4}"), scored(
-            X.matches(text, IDENTITY, CONTEXT), 0.3, IDENTITY_WORDS)),
+            X.matches(text, IDENTITY, CONTEXT, SHORTEST), 0.3, IDENTITY_WORDS)),
         "local_phone": only(text.rlike(r"[0-9]{3}[\x20.-][0-9]{4}"), scored(
-            X.matches(text, LOCAL_PHONE, CONTEXT), 0.3, PHONE_WORDS)),
+            X.matches(text, LOCAL_PHONE, CONTEXT, SHORTEST), 0.3, PHONE_WORDS)),
     }
 
 
