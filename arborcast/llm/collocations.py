@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arborcast.llm.phrase_counts import Level, count_phrases, make_level
+from arborcast.llm.phrase_counts import Level, count_phrases, make_level, slices
 from arborcast.session import work_dir
 from arborcast.sources.tables import read_table
 
 RANKED = 1_000_000
+TEXT_BYTES = 8 << 20  # texts counted at once in a task
 _SHARES = 64  # parts of a language's phrases that are cut to the best ones before these meet
 
 
@@ -31,9 +32,9 @@ def _count(docs: DataFrame, levels: dict[str, list[Level]], first: bool) -> Data
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
-                if first or lang in shared.value:
-                    texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                    phrases, counts = count_phrases(texts, shared.value.get(lang, []))
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
+                for part in slices(texts, TEXT_BYTES) if first or lang in shared.value else ():
+                    phrases, counts = count_phrases(part, shared.value.get(lang, []))
                     yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.array(counts)],
                                                      ["lang", "phrase", "a"])
     return docs.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))

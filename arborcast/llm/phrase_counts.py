@@ -10,6 +10,7 @@ sorted. As frequent symbols have low numbers, most pairs lie in a few tiles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,7 +36,8 @@ class Level:
     phrases: pa.Array
     last: pa.Array  # each phrase's last word
     complete: bool  # whether these are all frequent phrases of the length
-    pairs: np.ndarray | None = None  # numbers of the two symbols one level below that make each phrase, as one key
+    pairs: np.ndarray | None = None  # sorted keys of the two symbols one level below that make each phrase
+    numbers: np.ndarray | None = None  # the phrases' numbers in that order
 
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -51,7 +53,18 @@ def make_level(phrases: pa.Array, complete: bool, below: Level | None) -> Level:
     left = pc.index_in(pc.replace_substring_regex(phrases, " [^ ]*$", ""), below.phrases)
     right = pc.index_in(pc.replace_substring_regex(phrases, "^[^ ]* ", ""), below.phrases)
     keys = pair_keys(np.asarray(pc.fill_null(left, -1)), np.asarray(pc.fill_null(right, -1)))
-    return Level(phrases, pc.replace_substring_regex(phrases, "^.* ", ""), complete, keys)
+    order = np.argsort(keys)
+    return Level(phrases, pc.replace_substring_regex(phrases, "^.* ", ""), complete, keys[order], order)
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts in runs of about ``size`` bytes, or one text where it is longer."""
+    ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), np.int64))
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + size, "right")))
+        yield texts.slice(start, end - start)
+        start = end
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -128,10 +141,10 @@ def count_phrases(texts: pa.Array, levels: list[Level]) -> tuple[pa.Array, np.nd
         left, right = symbols[:-1], symbols[1:]
         whole = (left >= 0) & (right >= 0)
         keys, number = np.unique(pair_keys(left[whole], right[whole]), return_inverse=True)
-        order = np.argsort(level.pairs)
-        place = np.searchsorted(level.pairs, keys, sorter=order)
-        at = order[np.minimum(place, len(order) - 1)] if len(order) else np.zeros(len(keys), np.int64)
-        known = np.where(level.pairs[at] == keys, at, -1) if len(order) else at - 1
+        known = np.full(len(keys), -1)
+        if len(level.pairs):
+            place = np.minimum(np.searchsorted(level.pairs, keys), len(level.pairs) - 1)
+            known = np.where(level.pairs[place] == keys, level.numbers[place], -1)
         numbers = np.full(len(left), -1)
         numbers[whole] = number
         symbols, extra = _symbols(numbers, known, level) if len(keys) else (numbers, keys)
