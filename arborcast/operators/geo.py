@@ -15,7 +15,7 @@ edges into equi-join buckets:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arborcast.functions.expr import let
@@ -83,111 +83,70 @@ def containing_all(points: DataFrame, polys: DataFrame, x: str = "x", y: str = "
 
 # ---------------------------------------------------------------- clipping
 
-def _clip_pass(ring: Column, axis: str, bound: float, keep_greater: bool) -> Column:
-    """One Sutherland-Hodgman pass of an open ring against an axis-aligned half-plane."""
-    other = "y" if axis == "x" else "x"
-    n = F.size(ring)
+def _x_at(y: Column) -> Column:
+    """Where an edge that runs upwards from A to B is at height ``y``; exact at its ends."""
+    ax, ay, bx, by = (F.col(c) for c in ("ax", "ay", "bx", "by"))
+    return F.when(y == by, bx).otherwise(ax + (y - ay) * (bx - ax) / (by - ay))
 
-    def inside(p):
-        return p[axis] >= bound if keep_greater else p[axis] <= bound
 
-    def cut(p, q):
-        t = (F.lit(bound) - p[axis]) / (q[axis] - p[axis])
-        o = p[other] + t * (q[other] - p[other])
-        if axis == "x":
-            return F.struct(F.lit(bound).cast("double").alias("x"), o.alias("y"))
-        return F.struct(o.alias("x"), F.lit(bound).cast("double").alias("y"))
+def _in_bands(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("_band", F.explode(F.sequence(F.floor(F.col("ay") / BAND_DEG), F.floor(F.col("by") / BAND_DEG))))
 
-    def emit(i):
-        cur = F.element_at(ring, i + 1)
-        prev = F.element_at(ring, F.when(i == 0, n).otherwise(i))
-        ci, pi = inside(cur), inside(prev)
-        return (F.when(ci & pi, F.array(cur))
-                .when(ci & ~pi, F.array(cut(prev, cur), cur))
-                .when(~ci & pi, F.array(cut(prev, cur)))
-                .otherwise(F.array().cast("array<struct<x:double,y:double>>")))
 
-    pieces = F.transform(F.sequence(F.lit(0), n - 1), emit)
-    return F.when(n > 0, F.flatten(pieces)).otherwise(ring)
-
-
-
-def _pass_fn(axis: str, bound: float, greater: bool):
-    def body(r):
-        return _clip_pass(r, axis, bound, greater)
-    return body
-
-
-def clip_ring_passes(df: DataFrame, col: str, box: tuple[float, float, float, float]) -> DataFrame:
-    """Clip the closed ring in ``col`` to ``box`` (xmin, xmax, ymin, ymax), one
-    column per half-plane pass; the result is an open ring (possibly empty)."""
-    xmin, xmax, ymin, ymax = box
-    out = df.withColumn(col, F.slice(F.col(col), 1, F.greatest(F.size(col) - 1, F.lit(0))))
-    for axis, bound, greater in (("x", xmin, True), ("x", xmax, False), ("y", ymin, True), ("y", ymax, False)):
-        out = out.withColumn(col, let(F.col(col), _pass_fn(axis, bound, greater)))
-    return out
-
-
-def ring_area(ring: Column) -> Column:
-    """Unsigned shoelace area of an open ring."""
-    n = F.size(ring)
-
-    def term(i):
-        p = F.element_at(ring, i + 1)
-        q = F.element_at(ring, F.when(i + 1 == n, F.lit(1)).otherwise(i + 2))
-        return p["x"] * q["y"] - q["x"] * p["y"]
-
-    total = F.aggregate(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), term), F.lit(0.0),
-                        lambda acc, v: acc + v)
-    return F.when(n >= 3, F.abs(total) / 2).otherwise(F.lit(0.0))
-
-
-def _point_in_ring(px: Column, py: Column, ring: Column) -> Column:
-    """Even-odd test of a point against one open ring (array expression)."""
-    n = F.size(ring)
-
-    def crosses(i):
-        a = F.element_at(ring, i + 1)
-        b = F.element_at(ring, F.when(i + 1 == n, F.lit(1)).otherwise(i + 2))
-        straddle = (a["y"] > py) != (b["y"] > py)
-        x_at = a["x"] + (py - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
-        return F.when(straddle & (px < x_at), F.lit(1)).otherwise(F.lit(0))
-
-    hits = F.aggregate(F.transform(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))), crosses), F.lit(0),
-                       lambda acc, v: acc + v)
-    return F.when(n >= 3, hits % 2 == 1).otherwise(F.lit(False))
+def _crossings(edges: DataFrame, id_col: str) -> DataFrame:
+    """Heights at which two edges of the same polygon cross."""
+    numbered = _in_bands(edges.withColumn("_e", F.struct("ax", "ay", "bx", "by")))
+    a, b = numbered.alias("a"), numbered.alias("b")
+    lo = [F.least(F.col(f"{t}.ax"), F.col(f"{t}.bx")) for t in "ab"]
+    hi = [F.greatest(F.col(f"{t}.ax"), F.col(f"{t}.bx")) for t in "ab"]
+    near = (F.col("a._e") < F.col("b._e")) & (lo[0] <= hi[1]) & (lo[1] <= hi[0])
+    pairs = a.join(b, (F.col(f"a.{id_col}") == F.col(f"b.{id_col}")) & (F.col("a._band") == F.col("b._band")) & near)
+    dx, dy, ex, ey = (F.col(f"{t}.b{c}") - F.col(f"{t}.a{c}") for t in "ab" for c in "xy")
+    gx, gy = F.col("b.ax") - F.col("a.ax"), F.col("b.ay") - F.col("a.ay")
+    turn = dx * ey - dy * ex
+    t, u = F.try_divide(gx * ey - gy * ex, turn), F.try_divide(gx * dy - gy * dx, turn)
+    return pairs.filter(t.between(0, 1) & u.between(0, 1)).select(F.col(f"a.{id_col}"), (F.col("a.ay") + t * dy).alias("y"))
 
 
 def clip_polygons(polys: DataFrame, box: tuple[float, float, float, float], id_col: str = "area_id") -> DataFrame:
-    """Clip each polygon's rings to ``box`` (xmin, xmax, ymin, ymax) and measure the result.
+    """The part of each polygon inside ``box`` (xmin, xmax, ymin, ymax), its rings filled by the even-odd rule.
+
+    The polygon is cut into horizontal strips in which no edge begins, ends,
+    crosses another or leaves the box. In a strip, every second gap between
+    neighbouring edges is inside. So rings may overlap, nest or touch.
 
-    Adds ``clipped`` (closed rings), ``area_deg2`` (even-odd area: rings nested
-    an odd number of times count negative) and the extent of the clipped
-    vertices. Polygons are a small, fixed input: rings are clipped one per row
-    and regrouped per polygon.
+    Adds ``clipped``, the strips' quadrilaterals as closed rings that don't
+    overlap, and their total ``area_deg2`` and extent. Polygons without area
+    inside the box drop.
     """
-    attrs = [c for c in polys.columns if c != "rings"]
-    rings = polys.select(id_col, F.posexplode("rings").alias("_ring_no", "_r"))
-    rings = clip_ring_passes(rings, "_r", box).where(F.size("_r") >= 3)
-    rings = rings.withColumn("_r", F.transform("_r", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y"))))
-    grouped = rings.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("_ring_no", "_r"))).alias("_rs"))
-    grouped = grouped.withColumn("_open", F.transform("_rs", lambda e: e["_r"])).drop("_rs")
-
-    def depth(r):
-        probe = F.element_at(r, 1)
-        inside = F.transform(F.col("_open"), lambda o: F.when(
-            (o != r) & _point_in_ring(probe["x"], probe["y"], o), F.lit(1)).otherwise(F.lit(0)))
-        return F.aggregate(inside, F.lit(0), lambda acc, v: acc + v)
-
-    signed = F.transform("_open", lambda r: F.when(depth(r) % 2 == 0, ring_area(r)).otherwise(-ring_area(r)))
-    verts = F.flatten(F.col("_open"))
-    out = (grouped.withColumn("area_deg2", F.aggregate(signed, F.lit(0.0), lambda acc, v: acc + v))
-           .withColumn("xmin", F.array_min(F.transform(verts, lambda p: p["x"])))
-           .withColumn("xmax", F.array_max(F.transform(verts, lambda p: p["x"])))
-           .withColumn("ymin", F.array_min(F.transform(verts, lambda p: p["y"])))
-           .withColumn("ymax", F.array_max(F.transform(verts, lambda p: p["y"])))
-           .withColumn("clipped", F.transform("_open", lambda r: F.concat(r, F.array(F.element_at(r, 1))))))
-    return polys.select(*attrs).join(out.drop("_open"), id_col)
+    xmin, xmax, ymin, ymax = (float(v) for v in box)
+    up = F.col("ay") < F.col("by")
+    ends = [F.when(up, F.col(p)).otherwise(F.col(q)).alias(p) for p, q in (("ax", "bx"), ("ay", "by"), ("bx", "ax"), ("by", "ay"))]
+    edges = polygon_edges(polys, id_col).filter("ay <> by").select(id_col, *ends).filter((F.col("by") > ymin) & (F.col("ay") < ymax))
+    sides = [F.col("ay") + (x - F.col("ax")) * F.try_divide(F.col("by") - F.col("ay"), F.col("bx") - F.col("ax")) for x in (xmin, xmax)]
+    levels = edges.select(id_col, F.explode(F.array("ay", "by", *[F.when(y.between(F.col("ay"), F.col("by")), y) for y in sides],
+                                                    F.lit(ymin), F.lit(ymax))).alias("y"))
+    levels = levels.union(_crossings(edges, id_col)).filter(F.col("y").between(ymin, ymax)).distinct()
+    strips = levels.withColumn("_top", F.lead("y").over(Window.partitionBy(id_col).orderBy("y"))).filter("_top IS NOT NULL")
+    middle = (F.col("y") + F.col("_top")) / 2
+    spans = strips.withColumn("_band", F.floor(middle / BAND_DEG)).join(_in_bands(edges), [id_col, "_band"]).filter(
+        (F.col("ay") <= middle) & (F.col("by") > middle))
+
+    def inside(x: Column) -> Column:
+        return F.least(F.greatest(x, F.lit(xmin)), F.lit(xmax))
+    sorted_edges = spans.groupBy(id_col, "y", "_top").agg(F.array_sort(F.collect_list(F.struct(
+        _x_at(middle).alias("at"), inside(_x_at(F.col("y"))).alias("low"), inside(_x_at(F.col("_top"))).alias("high")))).alias("_edges"))
+    gaps = sorted_edges.select(id_col, "y", "_top", "_edges", F.explode(F.sequence(F.lit(1), F.size("_edges") - 1, F.lit(2))).alias("_i"))
+    left, right = F.element_at("_edges", F.col("_i")), F.element_at("_edges", F.col("_i") + 1)
+    corners = [(left["low"], "y"), (right["low"], "y"), (right["high"], "_top"), (left["high"], "_top"), (left["low"], "y")]
+    area = (right["low"] - left["low"] + right["high"] - left["high"]) / 2 * (F.col("_top") - F.col("y"))
+    pieces = gaps.select(id_col, "y", "_top", area.alias("_area"), F.least(left["low"], left["high"]).alias("_west"),
+                         F.greatest(right["low"], right["high"]).alias("_east"),
+                         F.array(*[F.struct(x.alias("x"), F.col(y).alias("y")) for x, y in corners]).alias("_ring")).filter("_area > 1e-15")
+    whole = pieces.groupBy(id_col).agg(
+        F.sum("_area").alias("area_deg2"), F.min("_west").alias("xmin"), F.max("_east").alias("xmax"), F.min("y").alias("ymin"),
+        F.max("_top").alias("ymax"), F.array_sort(F.collect_list("_ring")).alias("clipped"))
+    return polys.drop("rings").join(whole, id_col)
 
 
 # ---------------------------------------------------------------- distances

@@ -84,6 +84,32 @@ def test_clipping_keeps_the_hole(spark, shapes):
     assert (r.xmin, r.xmax) == (0.0, 0.05)
 
 
+def clipped(spark, rings, box):
+    areas = spark.createDataFrame([(1, "N", "P", "Town", None, rings), (2, "N", "P", "Far", None, [square(50.0, 50.0, 51.0, 51.0)])], SHAPES)
+    return spatial.aoi_shapes(areas, ["Town", "Far"], box=box)
+
+
+def test_overlapping_rings_fill_by_the_even_odd_rule(spark):
+    r = clipped(spark, [square(0.0, 0.0, 2.0, 2.0), square(1.0, 1.0, 3.0, 3.0)], (-1.0, 4.0, -1.0, 4.0)).collect()
+    assert [(x.area_id, x.area_deg2, x.xmin, x.xmax, x.ymin, x.ymax) for x in r] == [(1, pytest.approx(6.0), 0.0, 3.0, 0.0, 3.0)]
+
+
+def test_a_shape_cut_into_arms_has_no_edge_between_them(spark):
+    arms = [(0.0, 0.0), (0.3, 0.0), (0.3, 0.3), (0.2, 0.3), (0.2, 0.1), (0.1, 0.1), (0.1, 0.3), (0.0, 0.3), (0.0, 0.0)]
+    shape = clipped(spark, [arms], (-1.0, 1.0, 0.2, 1.0))
+    assert shape.first().area_deg2 == pytest.approx(0.02)
+    trees = spark.createDataFrame([(1, 0.15, 0.2), (2, 0.05, 0.25), (3, 0.101, 0.25)], "record_id long, x double, y double")
+    near = {r.record_id: r.nearest_m for r in spatial.trees_near(trees, shape, 10_000.0).collect()}
+    assert near == {1: pytest.approx(5566, abs=5), 2: 0.0, 3: pytest.approx(111, abs=1)}
+
+
+def test_a_slanting_shape_is_cut_on_all_sides(spark):
+    diamond = [(0.0, -2.0), (2.0, 0.0), (0.0, 2.0), (-2.0, 0.0), (0.0, -2.0)]
+    r = clipped(spark, [diamond], (-1.5, 1.5, -1.5, 1.5)).first()
+    assert r.area_deg2 == pytest.approx(8.0 - 4 * 0.25)  # each corner cut off holds a quarter
+    assert (r.xmin, r.xmax, r.ymin, r.ymax) == (-1.5, 1.5, -1.5, 1.5)
+
+
 def test_rasterised_points_keep_the_last_of_a_cell(spark):
     shapes = spark.createDataFrame([("P", 0.0, 1.0, 0.0, 1.0)], "name_1 string, xmin double, xmax double, ymin double, ymax double")
     points = spark.createDataFrame([("P", 0, 0, 0.1, 0.1, 1.0), ("P", 0, 1, 0.1, 0.3, 2.0), ("P", 1, 0, 0.3, 0.1, 3.0), ("P", 9, 9, 1.5, 0.1, 4.0)],
