@@ -15,16 +15,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arborcast.llm.expressions import GAP, WHITE_SPACE, WORD, let, text_or_empty, words
-from arborcast.session import work_dir
+from arborcast.session import join_group_table, work_dir
 from arborcast.sources.tables import read_table
 
+CODE = r"[{}\[\];=<>]"
+
 
 @dataclass(frozen=True)
 class QualityRules:
     """Limits of the rules.
 
     A line is furniture when more than ``max_documents`` distinct documents of
-    its host hold it. Copies of a document count once: two documents are taken
+    its host, and at least ``min_host_share`` of them, hold it. Lines of fewer
+    than ``min_line_words`` words and lines with marks of program code belong to
+    the running text and never are. Copies of a document count once: two documents are taken
     as copies when the ``copy_windows`` three-word windows with the smallest
     hashes are the same in both, which is likely only where nearly all of their
     text agrees. A line whose documents are mostly copies (fewer than
@@ -35,6 +39,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_documents: int = 20
+    min_host_share: float = 0.1
+    min_line_words: int = 3
     copy_windows: int = 12
     min_distinct_share: float = 0.5
     min_left_share: float = 0.3
@@ -72,15 +78,23 @@ def normal_line(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), GAP, " "), "[0-9]", "0")))
 
 
-def text_profile(docs: DataFrame, text_col: str, host_col: str, copy_windows: int) -> DataFrame:
-    """One row per document with its word and line counts and its distinct normalised lines.
+def text_key(text_col: str, host_col: str) -> Column:
+    """What decides a document's verdict beside the other documents: its host and a hash of its text."""
+    return F.struct(F.col(host_col).cast("string").alias("host"), F.xxhash64(text_or_empty(text_col)).alias("a"),
+                    F.xxhash64(F.lit(1), text_or_empty(text_col)).alias("b"))
+
+
+def text_profile(docs: DataFrame, id_col: str, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
+    """One row per document with its word and line counts and its distinct normalised lines, but without its text.
 
-    ``given`` holds the document's own columns and ``row`` a number of its own.
-    A null text counts as empty. ``lines`` holds, per distinct line, its hash
-    within the host and by itself and its words; ``print`` is the same for copies.
+    ``given`` holds the document's id and ``row`` a number of its own. A null
+    text counts as empty. ``lines`` holds, per distinct line that may be
+    furniture, its hash within the host and by itself and its words; ``print``
+    is the same for copies.
     """
-    text = text_or_empty(text_col)
-    base = docs.select(F.struct(*docs.columns).alias("given"), F.col(host_col).cast("string").alias("host"), text.alias("t"))
+    text, copy_windows = text_or_empty(text_col), rules.copy_windows
+    base = docs.select(F.struct(F.col(id_col).alias("id"), text_key(text_col, host_col).alias("key")).alias("given"),
+                       F.col(host_col).cast("string").alias("host"), text.alias("t"))
     split = base.select(
         "given", "host", words(F.col("t")).alias("w"),
         F.length(F.translate("t", WHITE_SPACE, "")).cast("long").alias("word_chars"),
@@ -91,64 +105,68 @@ def text_profile(docs: DataFrame, text_col: str, host_col: str, copy_windows: in
         (F.size("l") - F.size(F.array_distinct("l"))).cast("long").alias("n_dup_lines"),
         window_profile(F.col("w"), copy_windows).alias("windows"),
         F.array_distinct(F.transform("l", lambda s: F.struct(
-            F.regexp_count(s, F.lit(WORD)).alias("n"), normal_line(s).alias("h")))).alias("l"))
+            F.regexp_count(s, F.lit(WORD)).alias("n"), normal_line(s).alias("h"), s.rlike(CODE).alias("code")))).alias("l"))
     return hashed.select(
         "given", F.monotonically_increasing_id().alias("row"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
         F.col("windows.repeated").cast("long").alias("n_repeat_words"), F.col("windows.print").alias("print"),
         F.aggregate("l", F.lit(0).cast("long"), lambda a, s: a + s["n"]).alias("line_words"),
-        F.transform("l", lambda s: F.struct(
+        F.xxhash64("host", F.col("host").isNull()).alias("host"),
+        F.transform(F.filter("l", lambda s: ~s["code"] & (s["n"] >= rules.min_line_words)), lambda s: F.struct(
             F.xxhash64("host", F.col("host").isNull(), s["h"]).alias("line"), s["h"].alias("h"), s["n"].alias("n"))).alias("lines"))
 
 
-def _judged(docs: DataFrame, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
-    """Each document's columns as ``given``, its counts and verdict, and its text without furniture lines as ``clean``."""
+def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str, rules: QualityRules) -> DataFrame:
+    """Each document's id and key as ``given``, its counts and verdict, and the hashes of its furniture lines."""
     path = f"{work_dir(docs.sparkSession, 'quality')}/profile"
-    text_profile(docs, text_col, host_col, rules.copy_windows).write.parquet(path)
+    text_profile(docs, id_col, text_col, host_col, rules).write.parquet(path)
     profile = docs.sparkSession.read.parquet(path)
-    lines = profile.select("row", "print", F.explode("lines").alias("s")).select("row", "print", "s.*")
-    distinct = lines.groupBy("line", "print").agg(F.count(F.lit(1)).alias("rows"))
-    furniture = (distinct.groupBy("line").agg(F.count(F.lit(1)).alias("distinct"), F.sum("rows").alias("rows"))
-                 .filter((F.col("distinct") > rules.max_documents)
-                         & (F.col("distinct") >= rules.min_distinct_share * F.col("rows"))).select("line"))
+    hosts = profile.groupBy("host", "print").agg(F.lit(1)).groupBy("host").agg(F.count(F.lit(1)).alias("of_host"))
+    lines = profile.select("row", "host", "print", F.explode("lines").alias("s")).select("row", "host", "print", "s.*")
+    distinct = lines.groupBy("line", "host", "print").agg(F.count(F.lit(1)).alias("rows"))
+    common = (distinct.groupBy("line", "host").agg(F.count(F.lit(1)).alias("distinct"), F.sum("rows").alias("rows"))
+              .filter((F.col("distinct") > rules.max_documents) & (F.col("distinct") >= rules.min_distinct_share * F.col("rows"))))
+    furniture = common.join(hosts, "host").filter(F.col("distinct") >= rules.min_host_share * F.col("of_host")).select("line")
     removed = lines.join(furniture, "line").groupBy("row").agg(F.sum("n").alias("removed"), F.collect_set("h").alias("furniture"))
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
     left = F.col("line_words") - F.coalesce("removed", F.lit(0))
-    text = F.col("given")[text_col]
-    clean = F.array_join(F.filter(F.split(text, "\n", -1), lambda s: ~F.array_contains("furniture", normal_line(s))), "\n")
-    return profile.drop("lines", "print").join(removed, "row", "left").select(
+    return profile.drop("lines", "print", "host").join(removed, "row", "left").select(
         "given", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (left >= rules.min_left_share * F.col("line_words"))).alias("kept"),
-        F.coalesce("removed", F.lit(0)).alias("furniture_words"),
-        F.when(F.col("furniture").isNull(), text).otherwise(clean).alias("clean"))
+        F.coalesce("removed", F.lit(0)).alias("furniture_words"), "furniture")
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per document with its counts, ``base_failed``, the verdict ``kept`` and its text without furniture lines.
+    """One row per document with its counts, ``base_failed`` and the verdict ``kept``.
 
-    The counts are those of the text as given; ``n_chars`` is the length of the
-    text returned. Documents without a host count as one host's. An empty or
-    null text has no words and fails the base rule. Rows that repeat an id are
-    judged each by itself. An empty table gives an empty result.
+    ``furniture_words`` counts the words of its furniture lines. Documents
+    without a host count as one host's. An empty or null text has no words and
+    fails the base rule. Rows that repeat an id are judged each by itself. An
+    empty table gives an empty result.
     """
-    judged = _judged(docs.select(*dict.fromkeys([id_col, text_col, host_col])), text_col, host_col, rules)
-    return judged.select(F.col("given")[id_col].alias(id_col), *judged.columns[1:-1], F.col("clean").alias(text_col),
-                         F.length("clean").cast("long").alias("n_chars"))
+    judged = _judged(docs, id_col, text_col, host_col, rules)
+    return judged.select(F.col("given.id").alias(id_col), *judged.columns[1:-1])
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source", chars_col: str = "n_chars",
                         rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that pass every rule, with all their columns and without their furniture lines.
 
-    Where there is a column ``chars_col``, it gets the new length of a text that lost lines.
+    Where there is a column ``chars_col``, it gets the new length of a text that
+    lost lines. Only the keys of documents that go or lose lines are joined to
+    the texts.
     """
-    new = {text_col: F.col("clean")}
+    changed = _judged(docs, host_col, text_col, host_col, rules).filter(~F.col("kept") | F.col("furniture").isNotNull())
+    changed = changed.groupBy("given.key").agg(F.first("kept").alias("kept"), F.first("furniture").alias("furniture"))
+    found = join_group_table(docs.select(F.struct(*docs.columns).alias("doc"), text_key(text_col, host_col).alias("k")),
+                             changed, F.col("k").eqNullSafe(F.col("key")), "left").filter(F.coalesce("kept", F.lit(True)))
+    text, loses = F.col("doc")[text_col], F.col("furniture").isNotNull()
+    clean = F.array_join(F.filter(F.split(text, "\n", -1), lambda s: ~F.array_contains("furniture", normal_line(s)) | s.rlike(CODE)), "\n")
+    new = {text_col: F.when(loses, clean).otherwise(text)}
     if chars_col in docs.columns:
-        new[chars_col] = F.when(F.col("furniture_words") > 0, F.length("clean").cast(docs.schema[chars_col].dataType)).otherwise(
-            F.col("given")[chars_col])
-    return _judged(docs, text_col, host_col, rules).filter("kept").select(
-        *[new.get(c, F.col("given")[c]).alias(c) for c in docs.columns])
+        new[chars_col] = F.when(loses, F.length(clean).cast(docs.schema[chars_col].dataType)).otherwise(F.col("doc")[chars_col])
+    return found.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
