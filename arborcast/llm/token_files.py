@@ -17,9 +17,9 @@ import os
 import re
 import struct
 import zlib
-from collections import ChainMap
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from arborcast.sources.tables import read_table
 
 SEPARATOR = "P*M\x18\x00\x00\x00\x00"  # an empty skippable frame
 INDEX_MAGIC, TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
+SPACE = "\u0120"  # how byte-level vocabularies write a space
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
@@ -56,9 +57,29 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}  # by the word without the space before it
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.opens_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.opens_word[[i for token, i in tokens.items() if token.startswith(SPACE)]] = True
 
     def _ids(self, parts: list[str]) -> list[bytes]:
-        return [np.array(c.ids, "<u4").tobytes() for c in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        ids = [c.ids for c in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        whole = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = [4 * n for n in accumulate(map(len, ids), initial=0)]
+        return [whole[a:b] for a, b in pairwise(ends)]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word with a space before it.
+
+        Many words go through the tokenizer as one text; a token that begins
+        with a space begins a word.
+        """
+        runs = [" " + " ".join(words[i:i + 128]) for i in range(0, len(words), 128)]
+        ids = np.fromiter(chain.from_iterable(c.ids for c in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)), "<u4")
+        starts = np.flatnonzero(self.opens_word[ids])
+        if len(starts) != len(words):
+            return self._ids([" " + w for w in words])
+        whole, ends = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
+        return [whole[a:b] for a, b in pairwise(ends)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of every text, as little-endian unsigned 32-bit integers."""
@@ -66,22 +87,19 @@ class WordEncoder:
         new = list(set().union(*(s[1:] for s in split)).difference(self.known))
         # A part that is empty or has white space at its edge can't stand by itself.
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        words = dict(zip(plain, self._ids([" " + w for w in plain])))
-        if len(self.known) + len(words) <= MAX_CACHED_WORDS:
-            self.known.update(words)
-            words = self.known
-        elif words:
-            words = ChainMap(words, self.known)
-        else:
-            words = self.known
+        self.known.update(zip(plain, self._word_ids(plain)))
         firsts = self._ids([s[0] for s in split])
-        return [self._joined(text, first, s, words) for text, first, s in zip(texts, firsts, split)]
+        encoded = [self._joined(text, first, s) for text, first, s in zip(texts, firsts, split)]
+        if len(self.known) > MAX_CACHED_WORDS:
+            for word in plain:
+                del self.known[word]
+        return encoded
 
-    def _joined(self, text: str, first: bytes, split: list[str], words: Mapping[str, bytes]) -> bytes:
+    def _joined(self, text: str, first: bytes, split: list[str]) -> bytes:
         if split[0][-1:].isspace() or not split[0] and len(split) > 1:
             return self._by_safe_cuts(text)
         try:
-            return first + b"".join(map(words.__getitem__, split[1:]))
+            return first + b"".join(map(self.known.__getitem__, split[1:]))
         except KeyError:
             return self._by_safe_cuts(text)
 
