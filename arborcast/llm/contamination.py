@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arborcast.llm.expressions import text_or_empty
 from arborcast.llm.ordering import running_totals
-from arborcast.llm.shingles import hash_sequences, hash_words
+from arborcast.llm.shingles import hash_sequences, hash_words, scramble
 from arborcast.session import work_dir
 from arborcast.sources.tables import read_table
 
@@ -28,11 +28,11 @@ class AlignmentRules:
     """Scores of the alignment and what counts as a passage.
 
     The best alignment's score is divided by the score of the whole item. A
-    passage shares ``seed_words`` words in a row with its item. Items with
-    fewer than ``min_words`` words are too short to tell and passed over.
+    passage shares three words in a row with its item, or two and two with
+    another word between. Items with fewer than ``min_words`` words are found
+    only as whole copies, and those with fewer than three words aren't searched.
     """
 
-    seed_words: int = 3
     match: int = 2
     mismatch: int = -1
     gap: int = -1
@@ -45,6 +45,15 @@ class AlignmentRules:
 ITEM_BLOCK = 8_000_000
 
 
+def seeds_from(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """For each kind of seed its length in words and a hash of the seed that begins at each word.
+
+    The second kind leaves out its third word, so that copies with every third word changed hold it.
+    """
+    pairs = hash_sequences(words, 2)
+    return [(3, hash_sequences(words, 3)), (5, scramble(pairs[:-3] * np.uint64(3) + pairs[3:]) if len(pairs) > 3 else pairs[:0])]
+
+
 class ItemBlock:
     """The items of one block: their words as hashes and their seeds."""
 
@@ -53,11 +62,11 @@ class ItemBlock:
         self.rules, self.ids, self.words = rules, [], []
         seeds, items, places = [], [], []
         for (item, _), a, b in zip(rows, starts[:-1], starts[1:]):
-            if b - a >= rules.min_words:
-                own = hash_sequences(words[a:b], rules.seed_words)
-                seeds.append(own)
-                items.append(np.full(len(own), len(self.ids)))
-                places.append(np.arange(len(own)))
+            if b - a >= 3:
+                for _, own in seeds_from(words[a:b]):
+                    seeds.append(own)
+                    items.append(np.full(len(own), len(self.ids)))
+                    places.append(np.arange(len(own)))
                 self.ids.append(item)
                 self.words.append(words[a:b])
         none = np.empty(0, np.int64)
@@ -88,14 +97,15 @@ class ItemBlock:
             own = self.words[i]
             # No passage that scores enough has more words added than this.
             slack = int(self.rules.match * len(own) * (1 - self.rules.min_score) / -self.rules.gap) + 1 if self.rules.gap else len(words)
+            least = self.rules.min_score if len(own) >= self.rules.min_words else 1
             if i == searched[0] and start + len(own) + slack <= searched[1]:
                 continue
             low, high = max(start - slack, 0), start + 2 * len(own) + slack
             searched = (i, high)
             part = words[low:high]
-            if np.isin(own, part).mean() >= self.rules.min_score:
+            if np.isin(own, part).mean() >= least:
                 score, a, b = align(own, part, self.rules)
-                if score >= self.rules.min_score and score > best.get(i, (0.0,))[0]:
+                if score >= least and score > best.get(i, (0.0,))[0]:
                     best[i] = (score, low + a, low + b)
         for i, (score, a, b) in best.items():
             yield self.ids[i], score, a, b
@@ -149,16 +159,20 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
 def _search(texts: DataFrame, block: ItemBlock, schema: str) -> DataFrame:
     """The passages of one block of items in all texts."""
     context = texts.sparkSession.sparkContext
-    width = block.rules.seed_words
     every = context.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, starts = hash_words(batch.column(1))
-            at, seed = every.value.hits(hash_sequences(words, width))
-            inside = np.searchsorted(starts, at, "right") - 1
-            whole = at + width <= starts[inside + 1]
-            at, seed, inside = at[whole], seed[whole], inside[whole]
+            hits = []
+            for width, sequences in seeds_from(words):
+                at, seed = every.value.hits(sequences)
+                inside = np.searchsorted(starts, at, "right") - 1
+                whole = at + width <= starts[inside + 1]
+                hits.append((at[whole], seed[whole], inside[whole]))
+            at, seed, inside = (np.concatenate(part) for part in zip(*hits))
+            order = np.argsort(inside, kind="stable")
+            at, seed, inside = at[order], seed[order], inside[order]
             cuts = np.flatnonzero(np.diff(inside, prepend=-1))
             found = []
             for a, b in zip(cuts, np.append(cuts[1:], len(inside))):
@@ -174,11 +188,17 @@ def _search(texts: DataFrame, block: ItemBlock, schema: str) -> DataFrame:
     return texts.mapInArrow(search, schema)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The documents that hold no passage of an item, with all their columns."""
-    found = find_passages(docs, items, id_col, text_col, item_col, item_text_col).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(*docs.columns)
+def drop_contaminated(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
+                      item_text_col: str = "text") -> DataFrame:
+    """The documents that hold no passage of an item, with all their columns.
+
+    A document goes by its text alone, so null and repeated ids make no
+    difference, and all copies of a contaminated text go.
+    """
+    key = F.xxhash64(text_or_empty(text_col))
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    found = find_passages(texts, items, "key", "text", item_col, item_text_col).select(F.col("key").alias("_found")).distinct()
+    return docs.join(found, key == found["_found"], "left_anti")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
