@@ -162,7 +162,7 @@ def _search(texts: DataFrame, block: ItemBlock, schema: str) -> DataFrame:
     every = context.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
             words, starts = hash_words(batch.column(1))
             hits = []
             for width, sequences in seeds_from(words):

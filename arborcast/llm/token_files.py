@@ -39,7 +39,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 
 # A Python worker keeps the ids of at most this many different words; the first ones it meets are the common ones.
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 400_000
 
 
 class WordEncoder:
