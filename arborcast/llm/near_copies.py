@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from arborcast.session import work_dir
 from arborcast.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+BATCH_ROWS = 500
 MIN_PERCENT = 75
 
 # A pair at the limit of 75 % is missed with a probability of (1 - 0.75^4)^32, about 5 in a million.
@@ -129,6 +131,18 @@ def _alike(a: str, b: str, words: int, most: int) -> Column:
     return sum(apart[1:], apart[0]) <= most
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand at most so many rows at once to Python in the jobs that run inside the block."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """The documents, written out with a number of its own for every row in ``_row``."""
     path = f"{work_dir(docs.sparkSession, 'near-copies')}/rows"
@@ -155,7 +169,9 @@ def _groups(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-copies")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
+        # Pairs carry the shingles of two whole texts.
+        with arrow_rows(spark, BATCH_ROWS):
+            df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
     texts = docs.select(F.col("_row").alias("id"), F.col(id_col).cast("long").alias("given"), text_or_empty(text_col).alias("text"))
