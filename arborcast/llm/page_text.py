@@ -30,15 +30,18 @@ from arborcast.sources.tables import read_table
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary table
 tbody td tfoot th thead tr ul""".split())
-SILENT = frozenset("button canvas datalist iframe math noscript object script select style svg template textarea title".split())
+SILENT = frozenset("button canvas datalist iframe noscript object script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-REMARKS = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|disqus|replies|respond|reviews?)(?:$|[\s_-])")
+REMARKS = re.compile(r"(?i)comments?|disqus|replies|respond|reviews?")
 FURNITURE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|copyright|disclaimer|footer|gdpr|header|login|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo\w*|related|rail|"
-    r"recommended|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widget)(?:$|[\s_-])")
+    r"(?i)ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|copyright|disclaimer|footer|gdpr|header|login|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notices?|notification|pagination|popup|promo\w*|related|rail|recommended|search|share|sharing|"
+    r"sidebar|signup|social|sponsor\w*|subscribe|tags?|toolbar|widget")
+# A class or id with one of these parts tells the state or topic of a page, not what the element is: no-sidebar, category-reviews.
+STATES = frozenset("no not has have with without is hide hidden show open opened closed enabled disabled allow category cat tag tagged topic "
+                   "section post type format template layout page theme style supports type".split())
 
 # What the markup says outweighs what a block's text looks like.
 PLACE_WEIGHT, MAX_TEXT_WEIGHT = 4.0, 2.5
@@ -52,6 +55,15 @@ PRIOR = [-1.5, 0.8, -5.0, 0.5, 0.5, 1.0]
 TRAINING_PAGES = 500
 
 
+def named(names: str, pattern: re.Pattern[str]) -> bool:
+    """Whether a part of one of the classes or ids matches, and no part of it tells a state."""
+    for name in names.split():
+        parts = re.split(r"[-_]+", name)
+        if any(map(pattern.fullmatch, parts)) and (len(parts) == 1 or STATES.isdisjoint(p.lower() for p in parts)):
+            return True
+    return False
+
+
 @dataclass
 class Block:
     """A piece of text between two tags that break the flow."""
@@ -88,13 +100,13 @@ class _Reader(HTMLParser):
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
         if tag not in ("body", "html"):
-            if remarks or REMARKS.search(names):
+            if remarks or named(names, REMARKS):
                 place, remarks = -1, True
             elif tag in FURNITURE or given.get("role") in FURNITURE_ROLES or tag == "header" and place < 1:
                 place = -1
             elif tag == "main" or tag == "article" and not any(self.open.get(t) for t in FURNITURE):
                 place = 1
-            elif len(names) > 1 and FURNITURE_NAMES.search(names):
+            elif len(names) > 1 and named(names, FURNITURE_NAMES):
                 place = -1
         if tag in SILENT or "hidden" in given or given.get("aria-hidden") == "true":
             self.silent += 1
