@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arborcast.config import YEAR_DAYS
 from arborcast.operators import geo
+from arborcast.operators.links import linked_groups
 from arborcast.plans.common import stage
 from arborcast.plans.products import map_covariates
 from arborcast.plans.scorecard import gated, joint_minmax
@@ -73,3 +74,36 @@ def replanting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     points = join_group_table(mapped_species(spark, data_dir), placed.select("ix", "iy", "area_id"), ["ix", "iy"])
     return rank_replanting(points).join(areas.select("area_id", "name_1", "name_2", "name_3"), "area_id").select(
         "species", "area_id", "name_1", "name_2", "name_3", "points", "favoured", "stressed", "mean_diff", "rank")
+
+
+def map_zones(points: DataFrame, least_change: float = 1e-9) -> DataFrame:
+    """Each map point with a change, in the zone of points of its species and effect that it is connected to.
+
+    Points are neighbours if their cells share an edge. ``zone`` is the zone's
+    cell with the smallest iy, then the smallest ix.
+    """
+    change = F.col("future") - F.col("current")
+    effect = F.when(change > least_change, "favoured").when(change < -least_change, "stressed")
+    rows = materialize(points.select("species", "ix", "iy", "cx", "cy", effect.alias("effect"), change.alias("change")).filter("effect IS NOT NULL"))
+
+    def node(right: int = 0, up: int = 0) -> Column:
+        return F.struct("species", "effect", (F.col("iy") + up).alias("iy"), (F.col("ix") + right).alias("ix"))
+    nodes = rows.select(node().alias("node"))
+    beside = rows.select(node().alias("a"), F.explode(F.array(node(right=1), node(up=1))).alias("b"))
+    groups = linked_groups(nodes, beside.join(nodes.withColumnRenamed("node", "b"), "b"))
+    return rows.withColumn("node", node()).join(groups, "node").select(*rows.columns, F.struct("label.iy", "label.ix").alias("zone"))
+
+
+def replanting_zones(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zones of neighbouring map cells where future climate favours or stresses a species, whatever the admin borders.
+
+    Writes the zone of every point.
+    """
+    path = out_dir or work_dir(spark, "zones")
+    write_table(map_zones(mapped_species(spark, data_dir)), f"{path}/points")
+    zones = spark.read.parquet(f"{path}/points").groupBy("species", "effect", "zone").agg(
+        F.count(F.lit(1)).alias("points"), F.avg("change").alias("mean_change"), F.min("cx").alias("xmin"), F.max("cx").alias("xmax"),
+        F.min("cy").alias("ymin"), F.max("cy").alias("ymax"))
+    rank = F.rank().over(Window.partitionBy("species", "effect").orderBy(F.desc("points"))).cast("bigint")
+    return zones.select("species", "effect", F.col("zone.ix").cast("bigint").alias("ix"), F.col("zone.iy").cast("bigint").alias("iy"), "points",
+                        "mean_change", "xmin", "xmax", "ymin", "ymax", rank.alias("rank"))

@@ -110,3 +110,14 @@ def test_merging_a_new_load_rewrites_only_the_parts_it_touches(spark, tmp_path):
     current = {r.record_id: r.loaded_at for r in spark.read.parquet(f"{table}/current").collect()}
     assert sorted(current) == list(range(1, 10))
     assert current[1] == dt.datetime(2020, 11, 27, 8)
+
+
+def test_rows_that_arrive_late_for_a_day_are_merged(spark, tmp_path):
+    morning, noon = dt.datetime(2020, 5, 1, 8), dt.datetime(2020, 5, 1, 12)
+    rows = [(1, morning, "a"), (2, noon, "b"), (3, morning, "c"), (1, noon, "d")]
+    table = str(tmp_path / "table")
+    for known in (1, 2, 3, 4):
+        inventory.merge_loads(spark, spark.createDataFrame(rows[:known], "record_id long, loaded_at timestamp, species string"), table)
+        assert spark.read.parquet(f"{table}/current").count() == min(known, 3)
+    assert [tuple(r)[1:] for r in inventory.load_counts(spark, table).collect()] == [(4, 3, 1, 3)]
+    assert {r.species for r in spark.read.parquet(f"{table}/current").collect()} == {"b", "c", "d"}
