@@ -1,45 +1,64 @@
 """Phrases whose words occur together more often than apart, per language.
 
 Words, pairs, threes and fours are counted one length after the other. A
-phrase can only be frequent if its parts are, so each pass looks at the
-frequent phrases of the pass before. At most ``ranked`` of them are handed to
-the tasks; where there are more, a pass counts the phrases made from the rest
-too, so nothing is lost.
+phrase can only be frequent if its parts are, so each pass counts only phrases
+made from frequent ones. The tasks know these as sets of bits (see
+``arborcast.llm.phrase_counts``), however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arborcast.llm.phrase_counts import Level, count_phrases, make_level, slices
+from arborcast.llm.phrase_counts import bit_places, count_phrases, phrase_hashes, slices
 from arborcast.session import work_dir
 from arborcast.sources.tables import read_table
 
-RANKED = 1_000_000
-TEXT_BYTES = 8 << 20  # texts counted at once in a task
+RANKED = 8_000_000  # frequent phrases of a length that a set of bits has room for; with more, it lets more rare ones pass
+TEXT_BYTES = 4 << 20  # texts counted at once in a task
+_BITS_PER_PHRASE = 32
+_BITMAP_BITS = 1 << 15  # of Spark's bitmap functions
 _SHARES = 64  # parts of a language's phrases that are cut to the best ones before these meet
 
 
-def _count(docs: DataFrame, levels: dict[str, list[Level]], first: bool) -> DataFrame:
+def _count(docs: DataFrame, known: list[np.ndarray]) -> DataFrame:
     """Phrases of the next length and their counts, summed up per language."""
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for part in slices(texts, TEXT_BYTES) if first or lang in shared.value else ():
-                    phrases, counts = count_phrases(part, shared.value.get(lang, []))
+                for part in slices(texts, TEXT_BYTES):
+                    phrases, counts = count_phrases(part, lang, shared.value)
                     yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.array(counts)],
                                                      ["lang", "phrase", "a"])
     return docs.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
+def _set_of_bits(found: DataFrame, size: int, ranked: int) -> np.ndarray:
+    """The bits of the phrases ``found``, all of ``size`` words; its length is bounded by ``ranked``."""
+    bits = 1 << max(3, (_BITS_PER_PHRASE * min(found.count(), ranked)).bit_length())
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch["lang"]).to_pylist():
+                phrases = batch["phrase"].filter(pc.equal(batch["lang"], lang))
+                yield pa.RecordBatch.from_arrays([pa.array(bit_places(phrase_hashes(phrases, lang, size), bits).astype(np.int64) + 1)], ["place"])
+    maps = found.select("lang", "phrase").mapInArrow(place, "place bigint").groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
+    known = np.zeros((max(1, bits // _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
+    for row in maps.collect():
+        known[row.bucket - 1] = np.frombuffer(row.bitmap, np.uint8)
+    return known.ravel()[:bits // 8]
+
+
 def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 4, min_count: int = 30,
                      ranked: int = RANKED) -> tuple[DataFrame, DataFrame]:
     """Every phrase of up to ``longest`` words that occurs at least ``min_count`` times, and each language's number of words.
@@ -50,20 +69,14 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "phrases")
     docs = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    _count(docs, {}, True).write.parquet(f"{path}/words")
+    _count(docs, []).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
-    levels: dict[str, list[Level]] = {}
+    known: list[np.ndarray] = []
     for size in range(1, longest + 1):
-        counts = words if size == 1 else _count(docs, levels, False)
+        counts = _count(docs, known) if known else words
         counts.filter(F.col("a") >= min_count).withColumn("words", F.lit(size)).write.parquet(f"{path}/frequent/words={size}")
-        found = spark.read.parquet(f"{path}/frequent/words={size}")
         if size < longest:
-            languages = found.groupBy("lang").count().collect()
-            complete = sum(r["count"] for r in languages) <= ranked
-            top = found.orderBy(F.desc("a"), "lang", "phrase").limit(ranked).select("lang", "phrase").toArrow().combine_chunks()
-            levels = {r.lang: [*levels.get(r.lang, []), make_level(
-                top.filter(pc.equal(top["lang"], r.lang))["phrase"].combine_chunks(), complete, (levels.get(r.lang) or [None])[-1])]
-                for r in languages}
+            known = [*known, _set_of_bits(spark.read.parquet(f"{path}/frequent/words={size}"), size, ranked)]
     return (spark.read.schema("lang string, phrase string, a bigint, words int").parquet(f"{path}/frequent"),
             words.groupBy("lang").agg(F.sum("a").alias("n")))
 

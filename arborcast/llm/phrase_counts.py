@@ -1,21 +1,23 @@
-"""Counts of the words and adjacent pairs of many texts at once, on Arrow columns.
+"""Counts of the words and phrases of many texts at once, on Arrow columns.
+
+A phrase can only be frequent if the two phrases of one word less in it are.
+The frequent phrases of a length are known as a set of bits, one for each
+hash value's leading part. It takes little memory and misses none of them. It may
+let a rare phrase pass, which costs a count but changes no result.
 
-The symbols of a language are its frequent words, numbered by falling
-frequency. A frequent pair of neighbouring symbols becomes a symbol of the
-next level, numbered anew, so two overlapping pairs of words make three words.
 Pairs of numbers fall into square tiles. A tile with many pairs is counted in
 an array with a place for every possible pair; the pairs of all other tiles are
-sorted. As frequent symbols have low numbers, most pairs lie in a few tiles.
+sorted. As frequent words are met early and get low numbers, most pairs lie in a few tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
 TILE_BITS = 10
 # A tile is counted by address when it has a pair for every so many of its places.
@@ -29,32 +31,37 @@ _BETWEEN = _ENDS_PIECE.copy()
 _BETWEEN[[*b" \t"]] = True
 
 
-@dataclass
-class Level:
-    """The ranked phrases of one length in one language, most frequent first."""
+def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
 
-    phrases: pa.Array
-    last: pa.Array  # each phrase's last word
-    complete: bool  # whether these are all frequent phrases of the length
-    pairs: np.ndarray | None = None  # sorted keys of the two symbols one level below that make each phrase
-    numbers: np.ndarray | None = None  # the phrases' numbers in that order
+def word_hashes(words: pa.Array, lang: str) -> np.ndarray:
+    own = hash_array(np.array([lang], object), categorize=False)
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False) ^ own
 
 
-def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.astype(np.int64) << 32 | right
+def longer_hashes(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word at their end."""
+    return (phrases ^ phrases >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + words
 
 
-def make_level(phrases: pa.Array, complete: bool, below: Level | None) -> Level:
-    """Number the phrases in their given order; those of several words are named by the symbols below."""
-    phrases = phrases.cast(pa.large_string())
-    if below is None:
-        return Level(phrases, phrases, complete)
-    # A phrase of more than one word holds a single space between two words.
-    left = pc.index_in(pc.replace_substring_regex(phrases, " [^ ]*$", ""), below.phrases)
-    right = pc.index_in(pc.replace_substring_regex(phrases, "^[^ ]* ", ""), below.phrases)
-    keys = pair_keys(np.asarray(pc.fill_null(left, -1)), np.asarray(pc.fill_null(right, -1)))
-    order = np.argsort(keys)
-    return Level(phrases, pc.replace_substring_regex(phrases, "^.* ", ""), complete, keys[order], order)
+def phrase_hashes(phrases: pa.Array, lang: str, size: int) -> np.ndarray:
+    """Hashes of phrases of ``size`` words, which are joined by single spaces."""
+    words = word_hashes(pc.list_flatten(pc.split_pattern(phrases, " ")), lang).reshape(-1, size)
+    found = words[:, 0]
+    for k in range(1, size):
+        found = longer_hashes(found, words[:, k])
+    return found
+
+
+def bit_places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Each hash value's place among ``bits`` bits, a power of two."""
+    return hashes >> np.uint64(65 - bits.bit_length())
+
+
+def may_hold(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = bit_places(hashes, 8 * len(known))
+    return (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
@@ -111,47 +118,27 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _symbols(numbers: np.ndarray, known: np.ndarray, level: Level) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks in place of numbers, and the numbers that have none but may be frequent; these follow the ranks."""
-    if level.complete:
-        return np.where(numbers >= 0, known[numbers], -1), np.empty(0, np.int64)
-    extra = np.flatnonzero(known < 0)
-    known = known.copy()
-    known[extra] = len(level.phrases) + np.arange(len(extra))
-    return np.where(numbers >= 0, known[numbers], -1), extra
-
-
 def _join(left: pa.Array, right: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(left, right, pa.scalar(" ", pa.large_string()))
 
 
-def count_phrases(texts: pa.Array, levels: list[Level]) -> tuple[pa.Array, np.ndarray]:
-    """The texts' phrases of one word more than the last level's, and how often each occurs.
+def count_phrases(texts: pa.Array, lang: str, known: list[np.ndarray]) -> tuple[pa.Array, np.ndarray]:
+    """The texts' phrases of one word more than ``known`` has sets of bits, and how often each occurs.
 
-    Phrases with a part that isn't frequent are left out where the levels name
-    all frequent ones. Without levels, these are all words.
+    Phrases with a part that isn't known to be frequent are left out. Without sets, these are all words.
     """
     words, numbers = split_words(texts)
-    if not levels:
+    if not known:
         return words, np.bincount(numbers[numbers >= 0], minlength=len(words))
-    known = np.asarray(pc.fill_null(pc.index_in(words, levels[0].phrases), -1)).astype(np.int64)
-    symbols, extra = _symbols(numbers, known, levels[0]) if len(words) else (numbers, numbers)
-    phrases = last = pa.concat_arrays([levels[0].phrases, words.take(pa.array(extra))])
-    for level in levels[1:]:
-        left, right = symbols[:-1], symbols[1:]
-        whole = (left >= 0) & (right >= 0)
-        keys, number = np.unique(pair_keys(left[whole], right[whole]), return_inverse=True)
-        known = np.full(len(keys), -1)
-        if len(level.pairs):
-            place = np.minimum(np.searchsorted(level.pairs, keys), len(level.pairs) - 1)
-            known = np.where(level.pairs[place] == keys, level.numbers[place], -1)
-        numbers = np.full(len(left), -1)
-        numbers[whole] = number
-        symbols, extra = _symbols(numbers, known, level) if len(keys) else (numbers, keys)
-        ends = last.take(pa.array(keys[extra] & 0xFFFFFFFF))
-        phrases = pa.concat_arrays([level.phrases, _join(phrases.take(pa.array(keys[extra] >> 32)), ends)])
-        last = pa.concat_arrays([level.last, ends])
-    left, right = symbols[:-1], symbols[1:]
-    whole = (left >= 0) & (right >= 0)
-    left, right, counts = count_pairs(left[whole], right[whole])
-    return _join(phrases.take(pa.array(left)), last.take(pa.array(right))), counts
+    word = found = np.append(word_hashes(words, lang), np.uint64(0))[numbers]
+    frequent = (numbers >= 0) & may_hold(known[0], word)
+    for size, bits in enumerate(known[1:], 2):
+        found = longer_hashes(found[:-1], word[size - 1:])
+        frequent = frequent[:-1] & frequent[1:] & may_hold(bits, found)
+    start = np.flatnonzero(frequent[:-1] & frequent[1:])
+    phrases, left = words, numbers[start]
+    for k in range(1, len(known)):
+        keys, left = np.unique(pair_keys(left, numbers[start + k]), return_inverse=True)
+        phrases = _join(phrases.take(pa.array(keys >> 32)), words.take(pa.array(keys & 0xFFFFFFFF)))
+    left, right, counts = count_pairs(left, numbers[start + len(known)])
+    return _join(phrases.take(pa.array(left)), words.take(pa.array(right))), counts

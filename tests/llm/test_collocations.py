@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from arborcast.llm.collocations import collocations
-from arborcast.llm.phrase_counts import count_pairs
+from arborcast.llm.collocations import _set_of_bits, collocations
+from arborcast.llm.phrase_counts import count_pairs, count_phrases
 
 SCHEMA = "doc_id long, text string, lang string, phrase string, a int"
 
@@ -66,3 +67,14 @@ def test_pairs_in_full_and_sparse_tiles():
     left[:1000] += 5000
     a, b, counts = (part.tolist() for part in count_pairs(left, right))
     assert dict(zip(zip(a, b), counts)) == Counter(zip(left.tolist(), right.tolist()))
+
+
+def test_phrases_with_a_rare_part_are_not_counted_however_many_are_frequent(spark):
+    frequent = {1: [f"w{i}" for i in range(2000)], 2: [f"w{i} w{i + 1}" for i in range(0, 1999) if i % 10]}
+    known = [_set_of_bits(spark.createDataFrame([("en", p) for p in phrases], "lang string, phrase string"), size, 1_000_000)
+             for size, phrases in frequent.items()]
+    texts = pa.array([" ".join(frequent[1]), "w5 w9 w14 w3 rare w7 w8"])
+    phrases, counts = count_phrases(texts, "en", known)
+    whole = {f"w{i} w{i + 1} w{i + 2}" for i in range(1998) if i % 10 and (i + 1) % 10}
+    # A few rare phrases may pass by chance.
+    assert whole <= set(phrases.to_pylist()) and len(phrases) < len(whole) + 40 and set(counts.tolist()) == {1}
