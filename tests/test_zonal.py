@@ -11,3 +11,11 @@ def test_points_outside_the_raster_have_a_row_without_value(spark):
     grid = raster.Grid(-72.70, 44.90, 0.01, 4, 4)
     assert {tuple(r) for r in raster.zonal_mean(points, cells, grid, 250.0).collect()} == {(1, 5.0), (2, None)}
     assert {tuple(r) for r in raster.zonal_mode(points, cells, grid, 250.0).collect()} == {(1, 5), (2, None)}
+
+
+def test_cells_of_a_disc_are_not_joined_one_by_one(spark):
+    points = spark.createDataFrame([(1, -72.68, 44.92)], "record_id long, x double, y double")
+    cells = spark.createDataFrame([(i, j, float(i)) for i in range(400) for j in range(400)], "ix int, iy int, value double")
+    values = raster.zonal_mean(points, cells, raster.Grid(-72.70, 44.90, 0.0001, 400, 400), 250.0)
+    assert abs(values.first().value - 199.5) < 1
+    assert "CoGroup" in values._jdf.queryExecution().toString()
