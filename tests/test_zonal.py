@@ -19,3 +19,11 @@ def test_cells_of_a_disc_are_not_joined_one_by_one(spark):
     values = raster.zonal_mean(points, cells, raster.Grid(-72.70, 44.90, 0.0001, 400, 400), 250.0)
     assert abs(values.first().value - 199.5) < 1
     assert "CoGroup" in values._jdf.queryExecution().toString()
+
+
+def test_the_code_of_a_fine_raster_that_covers_most_of_a_disc_wins(spark):
+    points = spark.createDataFrame([(1, -72.6805, 44.92)], "record_id long, x double, y double")
+    cells = spark.createDataFrame([(i, j, 7 if i < 200 else 9) for i in range(400) for j in range(400)], "ix int, iy int, value int")
+    codes = raster.zonal_mode(points, cells, raster.Grid(-72.70, 44.90, 0.0001, 400, 400), 250.0)
+    assert codes.first().code == 7
+    assert "CoGroup" in codes._jdf.queryExecution().toString()
