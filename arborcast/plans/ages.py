@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +17,28 @@ MAX_AGE_DAYS = 36_500
 MAX_DBH = 500
 
 
+def _age_at(days: pa.Array, sizes: pa.Array, diameter: pa.Array) -> pa.Array:
+    counts = np.asarray(pc.list_value_length(days))
+    starts = np.cumsum(counts) - counts
+    age, size, wanted = (np.asarray(pc.fill_null(v.cast(pa.float64()), np.nan)) for v in (days.flatten(), sizes.flatten(), diameter))
+    reached = np.flatnonzero(size >= np.repeat(wanted, counts))
+    place = np.append(reached, len(size))[np.searchsorted(reached, starts)]
+    found = np.full(len(starts), np.nan)
+    there = place < starts + counts
+    first, later = there & (place == starts), there & (place > starts)
+    found[first] = age[place[first]]
+    here = place[later]
+    found[later] = age[here - 1] + (wanted[later] - size[here - 1]) / (size[here] - size[here - 1]) * (age[here] - age[here - 1])
+    return pa.array(found, from_pandas=True)
+
+
 def age_at(curve: str, value: str, diameter: Column) -> Column:
     """The earliest age at which ``value`` of a curve reaches the diameter, straight between its points.
 
     ``curve`` is an array of points in order of ``days``. Its first age where it
     starts at the diameter or above, and null where it never gets there.
     """
-    place = F.array_position(F.transform(curve, lambda p: F.coalesce(p[value] >= diameter, F.lit(False))), True).cast("int")
-    here, before = F.get(F.col(curve), place - 1), F.get(F.col(curve), place - 2)
-    share = (diameter - before[value]) / (here[value] - before[value])
-    return F.when(place == 1, here["days"]).when(place > 1, before["days"] + share * (here["days"] - before["days"]))
+    return F.arrow_udf(_age_at, "double")(F.col(f"{curve}.days"), F.col(f"{curve}.{value}"), diameter)
 
 
 def estimate_ages(trees: DataFrame, curves: DataFrame, nursery_days: float = CleaningRules().nursery_days) -> DataFrame:
