@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from arborcast.sources.tables import read_csv_table, read_keyed
+from arborcast.sources.tables import load_trees, read_csv_table, read_keyed
 
 
 def test_csv_exports_are_stacked_under_the_name_of_their_file(spark, tmp_path):
@@ -13,3 +13,13 @@ def test_csv_exports_are_stacked_under_the_name_of_their_file(spark, tmp_path):
     rows = read_keyed(spark, f"{tmp_path}/metrics_*.csv", r"metrics_(.*)\.csv", "species").collect()
     assert {(r.species, r.metric, r.estimate) for r in rows} == {
         ("Acer rubrum", "rmse", 1.5), ("Acer rubrum", "mae", None), ("Tilia 100%+x", "rmse", 2.0)}
+
+
+def test_trees_are_told_apart_without_sorting_them(spark, tmp_path):
+    # Made-up trees; the first one was sent twice.
+    rows = [(1, "Acer rubrum", 10.0), (1, "Acer rubrum", 10.0), (2, None, float("nan"))]
+    spark.createDataFrame(rows, "record_id long, species string, dbh_cm double").write.parquet(f"{tmp_path}/tree_inventory.parquet")
+    trees = load_trees(spark, str(tmp_path))
+    assert sorted(map(tuple, trees.collect())) == [(1, "Acer rubrum", 10.0), (2, None, None)]
+    assert "Sort" not in trees._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, load_trees(spark, str(tmp_path), ["record_id", "dbh_cm"]).collect())) == [(1, 10.0), (2, None)]
