@@ -27,3 +27,12 @@ def test_the_code_of_a_fine_raster_that_covers_most_of_a_disc_wins(spark):
     codes = raster.zonal_mode(points, cells, raster.Grid(-72.70, 44.90, 0.0001, 400, 400), 250.0)
     assert codes.first().code == 7
     assert "CoGroup" in codes._jdf.queryExecution().toString()
+
+
+def test_cells_of_a_disc_end_at_the_grid_and_come_without_code_for_each_cell(spark):
+    points = spark.createDataFrame([(1, 0.0005, 45.0005), (2, None, 45.0), (3, 9.0, 9.0)], "record_id long, x double, y double")
+    cells = raster.disc_cells(points, raster.Grid(0.0, 45.0, 0.001, 3, 2), 250.0)
+    found = {(r.record_id, r.ix, r.iy): r.share for r in cells.collect()}
+    assert found.keys() == {(1, i, j) for i in range(3) for j in range(2)}
+    assert abs(found[1, 0, 0] - 1) < 1e-12 and 0 < found[1, 2, 1] < found[1, 1, 1] <= 1 + 1e-12
+    assert "MapInArrow" in cells._jdf.queryExecution().toString()
