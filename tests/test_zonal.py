@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+
 from arborcast.operators import raster
+from arborcast.operators.discs import disc_means
 
 
 def test_points_outside_the_raster_have_a_row_without_value(spark):
@@ -36,3 +41,18 @@ def test_cells_of_a_disc_end_at_the_grid_and_come_without_code_for_each_cell(spa
     assert found.keys() == {(1, i, j) for i in range(3) for j in range(2)}
     assert abs(found[1, 0, 0] - 1) < 1e-12 and 0 < found[1, 2, 1] < found[1, 1, 1] <= 1 + 1e-12
     assert "MapInArrow" in cells._jdf.queryExecution().toString()
+
+
+def test_means_of_many_bands_are_summed_without_copying_the_values():
+    rng = np.random.default_rng(4)
+    share, values = rng.random((500, 4, 5)), rng.random((500, 4, 5, 19))
+    tracemalloc.start()
+    means = disc_means(share, values)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(means[7, 3], np.average(values[7, :, :, 3], weights=share[7])) and peak < values.nbytes
+    values[7, 1, 2, 3], values[8, :, :, 0] = np.nan, np.nan
+    gaps = disc_means(share, values)
+    there = ~np.isnan(values[7, :, :, 3])
+    assert np.isclose(gaps[7, 3], np.average(values[7, :, :, 3][there], weights=share[7][there])) and np.isnan(gaps[8, 0])
+    assert np.allclose(gaps[9], means[9])
